@@ -1,0 +1,18 @@
+"""The ratings-matrix queries against plain SQL over the same tables."""
+
+import pytest
+
+from tests.helpers import assert_same_rows, oracle_rows
+from tilefactor.plans import ratings_matrix
+
+QUERIES = ["index_users", "index_titles", "ratings_per_user", "ratings_per_title",
+           "encode_ratings", "attach_rating_counts", "matrix_shape", "sum_duplicate_cells",
+           "assign_blocks_strata", "block_alignment_summary", "update_positions"]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_dir, name, scale):
+    base = f"{data_dir}/{scale}"
+    actual = getattr(ratings_matrix, name)(spark, base).toPandas()
+    assert_same_rows(actual, oracle_rows(base, name))
