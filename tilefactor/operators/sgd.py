@@ -77,11 +77,13 @@ def _list_column(values: np.ndarray, k: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values.reshape(-1), type=pa.float64()))
 
 
-def make_kernel(k: int, lam: float, rate: float | None, epoch: int, nnz: int, beta: float):
+def make_kernel(k: int, lam: float, rate: float | None, epoch: int, nnz: int, beta: float,
+                check_finite: bool = True):
     """Arrow cogroup function for one stratum.
 
     ``rate`` set: every update uses it (per-epoch schedule). ``rate`` None: update at
-    position p uses (1000 + epoch*nnz + p)^(-beta) (per-update schedule).
+    position p uses (1000 + epoch*nnz + p)^(-beta) (per-update schedule). With
+    ``check_finite`` the task fails as soon as a tile produces a NaN or infinite factor.
     """
 
     def kernel(ratings: pa.Table, factors: pa.Table) -> pa.Table:
@@ -115,7 +117,7 @@ def make_kernel(k: int, lam: float, rate: float | None, epoch: int, nnz: int, be
                 vecs[users] = np.asarray(w, dtype=np.float64).reshape(-1, k)
             if len(titles):
                 vecs[titles] = np.asarray(h, dtype=np.float64).reshape(-1, k)
-            if not np.isfinite(vecs).all():
+            if check_finite and not np.isfinite(vecs).all():
                 raise NonFiniteFactorError(
                     f"a factor became NaN or infinite in epoch {epoch}; lower the learning rate")
         return pa.table({"t": pa.array(t, pa.int8()), "idx": pa.array(idx, pa.int64()),

@@ -145,7 +145,8 @@ def _read_progress(spark, state_dir: str):
 def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float,
         seed: int = 42, schedule: str = "epoch", track_loss: bool = False,
         loss_duplicates: str = "each", start_users: DataFrame | None = None,
-        start_titles: DataFrame | None = None, state_dir: str | None = None) -> FactorModel:
+        start_titles: DataFrame | None = None, state_dir: str | None = None,
+        check_finite: bool = True, strata: list[int] | None = None) -> FactorModel:
     """Learn user and title factors by DSGD.
 
     Parameters follow the usual notation: ``k`` factors, ``d`` blocks per side,
@@ -155,7 +156,9 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
     for the whole epoch. ``start_users``/``start_titles`` (``id, vec``) replace the
     seeded start vectors of the ids they contain. With ``state_dir`` every finished
     epoch is saved there and a restarted run with the same input and parameters
-    continues after the last saved epoch.
+    continues after the last saved epoch. ``check_finite`` fails the run as soon as
+    a factor becomes NaN or infinite; without it such values are returned as they
+    are. ``strata`` restricts every epoch to the listed strata (a partial sweep).
     """
     check_parameters(k, d, epochs, beta, lam, schedule)
     spark = ratings.sparkSession
@@ -207,8 +210,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
 
     for epoch in range(first_epoch, epochs):
         rate = per_epoch_rate(epoch, beta) if schedule == "epoch" else None
-        kernel = make_kernel(k, lam, rate, epoch, nnz, beta)
-        for s in range(d):
+        kernel = make_kernel(k, lam, rate, epoch, nnz, beta, check_finite)
+        for s in (range(d) if strata is None else strata):
             factors = sgd_stratum(cells, factors, d, s, kernel)
         if state_dir is None:
             factors = factors.checkpoint(eager=True)
