@@ -16,7 +16,9 @@ from tilefactor.functions.time import utc_date
 from tilefactor.operators.factors import (factor_problems, init_factors as seed_vectors,
                                           pack_factors, unpack_factors)
 from tilefactor.operators.indexing import index_ids
+from tilefactor.functions.vectors import norm
 from tilefactor.operators import scoring
+from tilefactor.operators.topk import top_n
 from tilefactor.sinks.csv_matrix import (read_dense_csv, write_title_factors_csv,
                                          write_user_factors_csv)
 from tilefactor.sources.tables import read_table
@@ -156,3 +158,23 @@ def cold_start_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(status == "no_user", 1)).alias("n_no_user"),
         F.count(F.when(status == "no_title", 1)).alias("n_no_title"),
         F.count(F.when(status == "no_both", 1)).alias("n_no_both"))
+
+
+def top_n_recommendations(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """For every user with a usable vector, the n unrated titles it predicts highest."""
+    users, titles = _model(spark, base_dir)
+    rated = read_table(spark, base_dir, "rating_events").select(
+        F.col("user_id").alias("left_id"), F.col("title_id").alias("right_id")).distinct()
+    best = top_n(users.select(F.col("user_id").alias("id"), "vec"),
+                 titles.select(F.col("title_id").alias("id"), "vec"), n, excluded=rated)
+    return best.select(F.col("left_id").alias("user_id"), "rank",
+                       F.col("right_id").alias("title_id"), "score")
+
+
+def similar_titles(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """For every title with a usable, non-zero vector, the n other titles of highest cosine."""
+    titles = stored_title_vectors(spark, base_dir).where(norm(F.col("vec")) > 0) \
+        .select(F.col("title_id").alias("id"), "vec")
+    best = top_n(titles, titles, n, cosine=True, exclude_self=True)
+    return best.select(F.col("left_id").alias("title_id"), "rank",
+                       F.col("right_id").alias("other_title_id"), F.col("score").alias("cosine"))
