@@ -7,7 +7,7 @@ with an L2 penalty spread over each vector's ratings.
 
 Plan per run:
 
-* ids are indexed densely and counted once (``index_ids``);
+* ids are indexed densely and counted once, in one pass (``index_ratings``);
 * ratings are encoded, labelled with block and stratum, placed with
   ``repartitionById(d, block)`` and cached, sorted by stratum so that the
   in-memory scan of one stratum skips the batches of the others;
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tilefactor.config import broadcast_row_limit
 from tilefactor.functions.vectors import dot, seeded_vector
-from tilefactor.operators.indexing import index_ids
+from tilefactor.operators.numbering import sequence_numbers
 from tilefactor.operators.sgd import TITLE, USER, make_kernel, sgd_stratum
 from tilefactor.operators.tiling import assign_blocks, per_epoch_rate
 
@@ -107,6 +107,47 @@ def _start_factors(users: DataFrame, titles: DataFrame, k: int, seed: int,
         side(titles, "title_id", "j", "n_j", TITLE, "H", start_titles))
 
 
+def index_ratings(ratings: DataFrame):
+    """Dense user and title indexes with row counts, from one aggregation over the ratings.
+
+    Users and titles are counted in a single grouped pass (side, id) and numbered
+    with one ``sequence_numbers`` call grouped by side. Also returns nnz, m, n and
+    an order-independent checksum of the rows; raises on empty input or nulls.
+    """
+    sides = ratings.select(
+        F.explode(F.array(
+            F.struct(F.lit(USER).cast("tinyint").alias("t"), F.col("user_id").alias("id")),
+            F.struct(F.lit(TITLE).cast("tinyint").alias("t"), F.col("title_id").alias("id")))
+        ).alias("s"), "rating", "user_id", "title_id")
+    per_id = sides.groupBy(F.col("s.t").alias("t"), F.col("s.id").alias("id")).agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.count(F.when(F.col("rating").isNull(), 1)).alias("null_ratings"),
+        F.sum(F.xxhash64("user_id", "title_id", "rating").cast("decimal(38,0)")).alias("hash"))
+    per_id = per_id.persist(StorageLevel.MEMORY_AND_DISK)
+    totals = {r["t"]: r for r in per_id.groupBy("t").agg(
+        F.count(F.lit(1)).alias("ids"), F.sum("cnt").alias("rows"),
+        F.count(F.when(F.col("id").isNull(), 1)).alias("null_ids"),
+        F.sum("null_ratings").alias("null_ratings"),
+        F.sum("hash").cast("string").alias("checksum")).collect()}
+    if not totals:
+        per_id.unpersist()
+        raise ValueError("the ratings are empty")
+    nulls = sum(int(r["null_ids"]) for r in totals.values()) + int(totals[USER]["null_ratings"])
+    if nulls:
+        per_id.unpersist()
+        raise ValueError(f"{nulls} ratings have a null user, title or rating")
+    numbered = sequence_numbers(per_id.select("t", "id", "cnt"), ["id"], ["t"], name="idx")
+    numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+    users = numbered.where(F.col("t") == USER).select(
+        F.col("id").alias("user_id"), F.col("idx").alias("i"), F.col("cnt").alias("n_i"))
+    titles = numbered.where(F.col("t") == TITLE).select(
+        F.col("id").alias("title_id"), F.col("idx").alias("j"), F.col("cnt").alias("n_j"))
+    stats = {"nnz": int(totals[USER]["rows"]), "m": int(totals[USER]["ids"]),
+             "n": int(totals[TITLE]["ids"]), "checksum": totals[USER]["checksum"],
+             "counts": per_id}
+    return users, titles, stats
+
+
 def prepare_cells(ratings: DataFrame, users: DataFrame, titles: DataFrame, d: int,
                   m: int, n: int) -> DataFrame:
     """Encoded, tiled ratings placed one block per partition and cached."""
@@ -163,31 +204,17 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
     check_parameters(k, d, epochs, beta, lam, schedule)
     spark = ratings.sparkSession
     ratings = ratings.select("user_id", "title_id", "rating")
-    stats = ratings.agg(
-        F.count(F.lit(1)).alias("nnz"),
-        F.sum(F.when(F.col("user_id").isNull() | F.col("title_id").isNull()
-                     | F.col("rating").isNull(), 1).otherwise(0)).alias("nulls"),
-        F.sum(F.xxhash64("user_id", "title_id", "rating")
-              .cast("decimal(38,0)")).cast("string").alias("checksum")).first()
-    if stats["nnz"] == 0:
-        raise ValueError("the ratings are empty")
-    if stats["nulls"]:
-        raise ValueError(f"{stats['nulls']} ratings have a null user, title or rating")
-    nnz = int(stats["nnz"])
-
-    users = index_ids(ratings, "user_id", "i", "n_i")
-    titles = index_ids(ratings, "title_id", "j", "n_j")
-    m, n = users.count(), titles.count()
+    users, titles, stats = index_ratings(ratings)
+    nnz, m, n = stats["nnz"], stats["m"], stats["n"]
     cells = prepare_cells(ratings, users, titles, d, m, n)
+    stats.pop("counts").unpersist()
 
     factors = _start_factors(users, titles, k, seed, start_users, start_titles)
     warm = None
     if start_users is not None or start_titles is not None:
-        factors = factors.checkpoint(eager=True)
+        factors = factors.persist(StorageLevel.MEMORY_AND_DISK)
         warm = factors.select("t", "idx", "warm")
     factors = factors.select("t", "idx", "cnt", "vec")
-    if warm is None:
-        factors = factors.checkpoint(eager=True)
 
     first_epoch = 0
     losses: list = []
