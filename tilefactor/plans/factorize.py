@@ -59,6 +59,14 @@ def loss_curve(spark: SparkSession, base_dir: str, k: int = 4, d: int = 4, epoch
     return model.loss_table()
 
 
+def loss_curve_per_update(spark: SparkSession, base_dir: str, k: int = 4, d: int = 4,
+                          epochs: int = 3, beta: float = 0.6, lam: float = 0.1,
+                          seed: int = 42) -> DataFrame:
+    """Training loss at the start and after every epoch of the per-update fit."""
+    return loss_curve(spark, base_dir, k=k, d=d, epochs=epochs, beta=beta, lam=lam, seed=seed,
+                      schedule="update")
+
+
 def save_model(model: FactorModel, out_dir: str) -> None:
     """Factor tables with raw id, index and vector, plus the two index tables, as Parquet."""
     model.user_vectors().write.mode("overwrite").parquet(f"{out_dir}/user_factors")
