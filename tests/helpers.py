@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["rating_events", "rating_lines", "title_files", "user_factor_cells",
@@ -28,11 +29,15 @@ def oracle_rows(base_dir: str, name: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
         if math.isinf(v):
             return v
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return int(v)
         return float(f"{v:.7g}")
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
@@ -55,12 +60,14 @@ def _close(a, b, tol):
     return a == b
 
 
+def _missing(v) -> bool:
+    return v is None or v is pd.NaT or v is pd.NA
+
+
 def rows_of(df: pd.DataFrame, columns) -> list:
     out = []
-    for rec in df[list(columns)].itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist")
-                                        and pd.isna(v) and not isinstance(v, float)) else v)
-                         for v in rec))
+    for rec in df[list(columns)].astype(object).itertuples(index=False):
+        out.append(tuple(None if _missing(v) else _norm(v) for v in rec))
     return out
 
 
