@@ -67,7 +67,8 @@ def _missing(v) -> bool:
 def rows_of(df: pd.DataFrame, columns) -> list:
     out = []
     for rec in df[list(columns)].astype(object).itertuples(index=False):
-        out.append(tuple(None if _missing(v) else _norm(v) for v in rec))
+        # pandas turns a null float into NaN on one side only, so both read as "nan" here
+        out.append(tuple("nan" if _missing(v) else _norm(v) for v in rec))
     return out
 
 
