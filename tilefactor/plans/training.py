@@ -187,7 +187,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
         seed: int = 42, schedule: str = "epoch", track_loss: bool = False,
         loss_duplicates: str = "each", start_users: DataFrame | None = None,
         start_titles: DataFrame | None = None, state_dir: str | None = None,
-        check_finite: bool = True, strata: list[int] | None = None) -> FactorModel:
+        check_finite: bool = True, strata: list[int] | None = None,
+        epoch_budget: int | None = None) -> FactorModel:
     """Learn user and title factors by DSGD.
 
     Parameters follow the usual notation: ``k`` factors, ``d`` blocks per side,
@@ -200,6 +201,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
     continues after the last saved epoch. ``check_finite`` fails the run as soon as
     a factor becomes NaN or infinite; without it such values are returned as they
     are. ``strata`` restricts every epoch to the listed strata (a partial sweep).
+    ``epoch_budget`` stops after that many epochs in this call, for time-boxed runs
+    that a later call with the same ``state_dir`` continues.
     """
     check_parameters(k, d, epochs, beta, lam, schedule)
     spark = ratings.sparkSession
@@ -236,6 +239,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
         losses.append((-1, squared_loss(cells, factors, m, n, loss_duplicates)))
 
     for epoch in range(first_epoch, epochs):
+        if epoch_budget is not None and epoch - first_epoch >= epoch_budget:
+            break
         rate = per_epoch_rate(epoch, beta) if schedule == "epoch" else None
         kernel = make_kernel(k, lam, rate, epoch, nnz, beta, check_finite)
         for s in (range(d) if strata is None else strata):
