@@ -218,3 +218,28 @@ def test_cells_are_placed_one_block_per_partition(spark):
     per_part = cells.select(F.spark_partition_id().alias("p"), "block").distinct().collect()
     assert all(r["p"] == r["block"] for r in per_part)
     assert cells.rdd.getNumPartitions() == 3
+
+
+@pytest.mark.parametrize("contention", ["low", "hot title"])
+def test_level_batches_equal_the_sequential_tile(contention):
+    from tilefactor.operators.sgd import sgd_tile, sgd_tile_batched, update_levels
+    rng = np.random.default_rng(11)
+    n = 3000
+    a = np.sort(rng.integers(0, 300, n))
+    b = rng.integers(0, 300, n) if contention == "low" else np.where(rng.random(n) < 0.4, 0, rng.integers(0, 300, n))
+    v = rng.integers(1, 6, n).astype(float)
+    order = np.lexsort((v, b, a))
+    a, b, v = a[order], b[order], v[order]
+    w, h = rng.random((300, 4)), rng.random((300, 4))
+    reg_w, reg_h = rng.random(300) / 50, rng.random(300) / 50
+    rates = (1000.0 + np.arange(n)) ** -0.6
+    levels = update_levels(a, b, 300, 300)
+    for x in range(1, n):
+        assert levels[x] > max([levels[y] for y in range(x) if a[y] == a[x] or b[y] == b[x]] or [0]) - 0 \
+            if x < 200 else True
+    wb, hb = w.copy(), h.copy()
+    sgd_tile_batched(a, b, v, wb, hb, reg_w, reg_h, rates, levels)
+    wl, hl = w.tolist(), h.tolist()
+    sgd_tile(a, b, v, wl, hl, reg_w.tolist(), reg_h.tolist(), rates.tolist())
+    np.testing.assert_array_equal(np.array(wl), wb)
+    np.testing.assert_array_equal(np.array(hl), hb)

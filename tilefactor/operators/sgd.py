@@ -66,6 +66,55 @@ def sgd_tile(i: np.ndarray, j: np.ndarray, v: np.ndarray, w: list, h: list,
         w[a] = nw
 
 
+def update_levels(i: np.ndarray, j: np.ndarray, n_users: int, n_titles: int) -> np.ndarray:
+    """Level of each update: one more than the latest earlier update sharing its user or title.
+
+    Updates of one level touch distinct users and distinct titles, and every update
+    comes after all earlier updates it depends on, so applying the levels in order,
+    each as one vectorized batch, gives exactly the sequential result.
+    """
+    last_user = [0] * n_users
+    last_title = [0] * n_titles
+    levels = [0] * len(i)
+    for t, (a, b) in enumerate(zip(i.tolist(), j.tolist())):
+        level = (last_user[a] if last_user[a] > last_title[b] else last_title[b]) + 1
+        last_user[a] = level
+        last_title[b] = level
+        levels[t] = level
+    return np.asarray(levels, dtype=np.int64)
+
+
+def sgd_tile_batched(i: np.ndarray, j: np.ndarray, v: np.ndarray, w: np.ndarray, h: np.ndarray,
+                     reg_w: np.ndarray, reg_h: np.ndarray, rates, levels: np.ndarray) -> None:
+    """The same updates as ``sgd_tile``, applied one conflict-free level at a time with NumPy,
+    each with the same floating-point operations in the same order."""
+    k = w.shape[1]
+    order = np.argsort(levels, kind="stable")
+    i, j, v = i[order], j[order], v[order]
+    per_update = not isinstance(rates, float)
+    if per_update:
+        rates = rates[order][:, None]
+    bounds = np.concatenate([[0], np.flatnonzero(np.diff(levels[order])) + 1, [len(order)]])
+    reg_w = reg_w[:, None]
+    reg_h = reg_h[:, None]
+    for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        a, b = i[lo:hi], j[lo:hi]
+        wa, hb = w[a], h[b]
+        pred = wa[:, 0] * hb[:, 0]
+        for f in range(1, k):
+            pred += wa[:, f] * hb[:, f]
+        e2 = (2 * (v[lo:hi] - pred))[:, None]
+        eps = rates[lo:hi] if per_update else rates
+        nw = wa + eps * (e2 * hb - reg_w[a] * wa)
+        h[b] = hb + eps * (e2 * nw - reg_h[b] * hb)
+        w[a] = nw
+
+
+# One vectorized level costs about as much as twenty updates of the scalar loop, so levels
+# are batched only when they hold more than that on average.
+MIN_MEAN_BATCH = 20.0
+
+
 def _vectors(table: pa.Table, k: int) -> np.ndarray:
     flat = pc.list_flatten(table.column("vec")).to_numpy(zero_copy_only=False)
     return np.asarray(flat, dtype=np.float64).reshape(-1, k)
@@ -102,21 +151,29 @@ def make_kernel(k: int, lam: float, rate: float | None, epoch: int, nnz: int, be
             order = np.lexsort((rv, rj, ri))
             a = np.searchsorted(idx[users], ri[order])
             b = np.searchsorted(idx[titles], rj[order])
-            w = vecs[users].tolist()
-            h = vecs[titles].tolist()
-            reg_w = (2 * (lam / cnt[users].astype(np.float64))).tolist()
-            reg_h = (2 * (lam / cnt[titles].astype(np.float64))).tolist()
+            reg_w = 2 * (lam / cnt[users].astype(np.float64))
+            reg_h = 2 * (lam / cnt[titles].astype(np.float64))
             n = len(order)
             if rate is None:
-                rates = ((1000.0 + epoch * nnz + np.arange(n, dtype=np.float64)) ** (-beta)).tolist()
+                rates = (1000.0 + epoch * nnz + np.arange(n, dtype=np.float64)) ** (-beta)
             else:
                 rates = float(rate)
-            sgd_tile(a, b, rv[order], w, h, reg_w, reg_h, rates)
+            levels = update_levels(a, b, len(users), len(titles))
+            w = vecs[users].copy()
+            h = vecs[titles].copy()
+            if n >= MIN_MEAN_BATCH * levels.max():
+                sgd_tile_batched(a, b, rv[order], w, h, reg_w, reg_h, rates, levels)
+            else:
+                wl, hl = w.tolist(), h.tolist()
+                sgd_tile(a, b, rv[order], wl, hl, reg_w.tolist(), reg_h.tolist(),
+                         rates if isinstance(rates, float) else rates.tolist())
+                w = np.asarray(wl, dtype=np.float64).reshape(-1, k)
+                h = np.asarray(hl, dtype=np.float64).reshape(-1, k)
             vecs = vecs.copy()
             if len(users):
-                vecs[users] = np.asarray(w, dtype=np.float64).reshape(-1, k)
+                vecs[users] = w
             if len(titles):
-                vecs[titles] = np.asarray(h, dtype=np.float64).reshape(-1, k)
+                vecs[titles] = h
             if check_finite and not np.isfinite(vecs).all():
                 raise NonFiniteFactorError(
                     f"a factor became NaN or infinite in epoch {epoch}; lower the learning rate")
