@@ -234,9 +234,9 @@ def test_level_batches_equal_the_sequential_tile(contention):
     reg_w, reg_h = rng.random(300) / 50, rng.random(300) / 50
     rates = (1000.0 + np.arange(n)) ** -0.6
     levels = update_levels(a, b, 300, 300)
-    for x in range(1, n):
-        assert levels[x] > max([levels[y] for y in range(x) if a[y] == a[x] or b[y] == b[x]] or [0]) - 0 \
-            if x < 200 else True
+    for x in range(200):
+        deps = [levels[y] for y in range(x) if a[y] == a[x] or b[y] == b[x]]
+        assert levels[x] == max(deps, default=0) + 1
     wb, hb = w.copy(), h.copy()
     sgd_tile_batched(a, b, v, wb, hb, reg_w, reg_h, rates, levels)
     wl, hl = w.tolist(), h.tolist()
