@@ -97,12 +97,14 @@ def test_approximate_reports_stay_within_bounds(spark, data_dir):
     assert (shares[top.title_id] >= 0.015).all()
 
 
-def test_approximate_neighbours_find_near_copies(spark):
+@pytest.mark.parametrize("rows_per_task", [2000, 3])
+def test_approximate_neighbours_find_near_copies(spark, rows_per_task):
     rng = np.random.default_rng(4)
     base = {t: rng.normal(size=6) for t in range(60)}
     twins = {1000 + t: v + rng.normal(scale=0.01, size=6) for t, v in base.items()}
     vecs = {**base, **twins}
-    got = approx_neighbours(as_df(spark, vecs), 6, n=3).where(F.col("rank") == 1).collect()
+    got = approx_neighbours(as_df(spark, vecs), 6, n=3, rows_per_task=rows_per_task) \
+        .where(F.col("rank") == 1).collect()
     best = {r["left_id"]: r["right_id"] for r in got}
     found = sum(best.get(t) == 1000 + t for t in base)
     assert found >= 55

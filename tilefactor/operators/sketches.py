@@ -103,38 +103,62 @@ def signature_bands(vectors: DataFrame, k: int, bands: int, rows_per_band: int,
 
 
 def approx_neighbours(vectors: DataFrame, k: int, n: int = 10, bands: int = 8,
-                      rows_per_band: int = 6, seed: int = 20240101) -> DataFrame:
+                      rows_per_band: int = 6, seed: int = 20240101,
+                      rows_per_task: int = 2000) -> DataFrame:
     """For each ``(id, vec)``, up to n others of highest cosine among its bucket mates.
 
     Buckets are scored with the exact top-n kernel (cosine, excluding self), so no
-    candidate pair is materialized as a row; candidates from several bands are
-    merged by a window over at most n * bands rows per id.
+    candidate pair is materialized as a row. A crowded bucket is split: its members
+    are dealt by a hash of their id into groups of about ``rows_per_task`` and each
+    group is scored against the whole bucket, so a hot bucket spreads over many tasks.
+    Candidates from several bands are merged by a window over at most n * bands rows
+    per id.
     """
     banded = signature_bands(vectors, k, bands, rows_per_band, seed)
-
-    def per_bucket(table: pa.Table) -> pa.Table:
-        ids = table.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
-        order = np.argsort(ids, kind="stable")
-        mat = matrix_of(table)[order]
-        ids = ids[order]
+    # at most bands * 2^rows_per_band buckets: a bounded table, safe to broadcast
+    sizes = banded.groupBy(F.col("band").alias("s_band"), F.col("bucket").alias("s_bucket")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task)).cast("int").alias("splits"))
+    sized = banded.alias("m").join(
+        F.broadcast(sizes.alias("s")),
+        (F.col("m.band") == F.col("s.s_band")) & (F.col("m.bucket") == F.col("s.s_bucket")))
+    left = sized.select(F.col("m.band").alias("band"), F.col("m.bucket").alias("bucket"),
+                        F.pmod(F.xxhash64(F.col("m.id")), F.col("splits")).cast("int").alias("part"),
+                        F.col("m.id").alias("id"), F.col("m.vec").alias("vec"))
+    right = sized.select(F.col("m.band").alias("band"), F.col("m.bucket").alias("bucket"),
+                         F.explode(F.sequence(F.lit(0), F.col("splits") - 1)).alias("part"),
+                         F.col("m.id").alias("id"), F.col("m.vec").alias("vec"))
+
+    def per_group(members: pa.Table, bucket: pa.Table) -> pa.Table:
+        ids = members.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
+        all_ids = bucket.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
+        order = np.argsort(all_ids, kind="stable")
+        all_ids = all_ids[order]
+        others = matrix_of(bucket)[order]
+        mat = matrix_of(members)
+        other_norms = np.sqrt((others * others).sum(axis=1))
         norms = np.sqrt((mat * mat).sum(axis=1))
         res_l, res_r, res_s = [], [], []
-        chunk = max(1, CHUNK_CELLS // max(1, len(ids)))
+        chunk = max(1, CHUNK_CELLS // max(1, len(all_ids)))
         for start in range(0, len(ids), chunk):
             stop = min(len(ids), start + chunk)
-            s = (mat[start:stop] @ mat.T) / (norms[start:stop, None] * norms[None, :])
-            s[np.arange(stop - start), np.arange(start, stop)] = -np.inf
-            a, b, c = best_of_chunk(s, ids[start:stop], ids, n)
+            s = (mat[start:stop] @ others.T) / (norms[start:stop, None] * other_norms[None, :])
+            pos = np.searchsorted(all_ids, ids[start:stop])
+            s[np.arange(stop - start), pos] = -np.inf
+            a, b, c = best_of_chunk(s, ids[start:stop], all_ids, n)
             res_l.append(a)
             res_r.append(b)
             res_s.append(c)
+        if not res_l:
+            return pa.table({"left_id": pa.array([], pa.int64()), "right_id": pa.array([], pa.int64()),
+                             "score": pa.array([], pa.float64())})
         return pa.table({"left_id": pa.array(np.concatenate(res_l), pa.int64()),
                          "right_id": pa.array(np.concatenate(res_r), pa.int64()),
                          "score": pa.array(np.concatenate(res_s), pa.float64())})
 
-    cands = banded.groupBy("band", "bucket").applyInArrow(per_bucket, schema=RESULT_SCHEMA)
+    keys = ["band", "bucket", "part"]
+    cands = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
+        per_group, schema=RESULT_SCHEMA)
     cands = cands.groupBy("left_id", "right_id").agg(F.max("score").alias("score"))
     w = Window.partitionBy("left_id").orderBy(F.desc("score"), F.asc("right_id"))
     return (cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
             .select("left_id", F.col("rank").cast("int").alias("rank"), "right_id", "score"))
-
