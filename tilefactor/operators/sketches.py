@@ -66,10 +66,10 @@ def heavy_hitters(df: DataFrame, column: str, share: float, counters: int = 1000
         misra_gries_partition(counters), "id bigint, count bigint")
     merged = summaries.groupBy("id").agg(F.sum("count").alias("count"))
     total = df.count()
-    # Cut the merged summary back to ``counters`` ids; it holds at most counters x tasks rows.
-    ranked = merged.withColumn("r", F.row_number().over(Window.orderBy(F.desc("count"), "id")))
-    cut_row = ranked.where(F.col("r") == counters + 1).select("count").first()
-    cut = int(cut_row["count"]) if cut_row else 0
+    # Cut the merged summary back to ``counters`` ids: the (counters+1)-th largest count is
+    # found by a bounded top-k (each task keeps counters+1 rows), never by a global sort.
+    top = merged.orderBy(F.desc("count")).limit(counters + 1).collect()
+    cut = int(top[-1]["count"]) if len(top) > counters else 0
     est = merged.select("id", (F.col("count") - F.lit(cut)).alias("low")).where("low > 0")
     # The estimate undercounts by at most total / (counters + 1); report the midpoint.
     slack = total / (counters + 1)
