@@ -134,36 +134,72 @@ def daily_title_counts(spark: SparkSession, source: str, table: str, checkpoint:
 
 # Current ratings merged batch by batch -------------------------------------------------------
 
+def _latest_versions(spark: SparkSession, table: str) -> dict[int, int]:
+    """Bucket -> batch id of its newest version, from the table's small commit log."""
+    log = _read_or_none(spark, f"{table}/_commits")
+    if log is None:
+        return {}
+    return {r["bucket"]: r["batch"] for r in log.groupBy("bucket").agg(
+        F.max("batch_id").alias("batch")).collect()}
+
+
+def read_current_ratings(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest version of every bucket of a current-ratings table (partition-pruned)."""
+    latest = _latest_versions(spark, table)
+    if not latest:
+        return None
+    keep = F.lit(False)
+    for bucket, batch in latest.items():
+        keep = keep | ((F.col("bucket") == bucket) & (F.col("batch") == batch))
+    return spark.read.parquet(f"{table}/data").where(keep)
+
+
 def current_ratings_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           files_per_batch: int | None = None) -> DataFrame:
+                           buckets: int = 64, files_per_batch: int | None = None) -> DataFrame:
     """Merge every arriving batch into the current-ratings table.
 
-    Each merge writes a new version of the table as partition ``batch=<id>``; a
-    replayed batch whose version already exists is skipped, so n_events is never
-    counted twice after a restart.
+    The table is split into ``buckets`` by a hash of (user, title); a batch rewrites
+    only the buckets it touches, each as a new version ``bucket=<b>/batch=<id>``
+    (dynamic partition overwrite, so a replayed batch rewrites the same version),
+    and then records the versions in a commit log. A batch already in the log is
+    skipped, so n_events is never counted twice after a restart.
     """
     events = event_stream(spark, source, files_per_batch).select(*EVENT_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = _read_or_none(spark, table)
-        if stored is not None:
-            last = stored.agg(F.max("batch")).first()[0]
-            if last is not None and last >= batch_id:
-                return
-            stored = stored.where(F.col("batch") == last).select(*CURRENT_COLUMNS)
-        merged = merge_current_ratings(stored, batch)
-        merged.withColumn("batch", F.lit(batch_id).cast("long")) \
-            .write.mode("append").partitionBy("batch").parquet(table)
+        log = _read_or_none(spark, f"{table}/_commits")
+        if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count():
+            return
+        keyed = batch.withColumn("bucket", F.pmod(F.xxhash64("user_id", "title_id"),
+                                                  F.lit(buckets)).cast("int"))
+        # at most ``buckets`` values reach the driver
+        touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        latest = _latest_versions(spark, table)
+        stored = None
+        keep = F.lit(False)
+        for bucket in touched:
+            if bucket in latest:
+                keep = keep | ((F.col("bucket") == bucket) & (F.col("batch") == latest[bucket]))
+        if any(b in latest for b in touched):
+            stored = spark.read.parquet(f"{table}/data").where(keep).select(*CURRENT_COLUMNS)
+        merged = merge_current_ratings(stored, keyed.drop("bucket"))
+        (merged.withColumn("bucket", F.pmod(F.xxhash64("user_id", "title_id"),
+                                            F.lit(buckets)).cast("int"))
+         .withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "batch").parquet(f"{table}/data"))
+        spark.createDataFrame([(batch_id, b) for b in touched], "batch_id long, bucket int") \
+            .write.mode("append").parquet(f"{table}/_commits")
 
     run_until_caught_up(events.writeStream.foreachBatch(merge)
                         .option("checkpointLocation", checkpoint))
-    stored = _read_or_none(spark, table)
-    if stored is None:
+    current = read_current_ratings(spark, table)
+    if current is None:
         return spark.createDataFrame([], "user_id bigint, title_id bigint, rating double, "
                                          "rated_at timestamp, n_events bigint")
-    last = stored.agg(F.max("batch")).first()[0]
-    return stored.where(F.col("batch") == last).select(
-        "user_id", "title_id", "rating", "rated_at", "n_events")
+    return current.select("user_id", "title_id", "rating", "rated_at", "n_events")
 
 
 # Scoring requests as they arrive -------------------------------------------------------------
