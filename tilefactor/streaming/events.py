@@ -188,6 +188,7 @@ def current_ratings_stream(spark: SparkSession, source: str, table: str, checkpo
         (merged.withColumn("bucket", F.pmod(F.xxhash64("user_id", "title_id"),
                                             F.lit(buckets)).cast("int"))
          .withColumn("batch", F.lit(batch_id).cast("long"))
+         .repartition("bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch").parquet(f"{table}/data"))
         spark.createDataFrame([(batch_id, b) for b in touched], "batch_id long, bucket int") \
