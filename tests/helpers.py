@@ -12,6 +12,7 @@ import pandas as pd
 TABLES = ["rating_events", "rating_lines", "title_files", "user_factor_cells",
           "title_factor_cells", "score_requests"]
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "tilefactor", "plans", "sql")
+STREAM_SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "tilefactor", "streaming", "sql")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
@@ -23,7 +24,10 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def oracle_rows(base_dir: str, name: str) -> pd.DataFrame:
-    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
+    path = os.path.join(SQL_DIR, f"{name}.sql")
+    if not os.path.exists(path):
+        path = os.path.join(STREAM_SQL_DIR, f"{name}.sql")
+    with open(path) as fh:
         sql = fh.read()
     return duck(base_dir).execute(sql).df()
 
