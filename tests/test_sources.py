@@ -104,3 +104,43 @@ def test_dense_csv_round_trip(spark, indexed):
     for f in range(3):
         want = [(v[f] if v is not None else 0.0) for _, v in order]
         np.testing.assert_array_equal(np.array(h[f]), np.array(want))
+
+
+def test_layout_detection():
+    from tilefactor.sources.ratings import detect_format
+    assert detect_format("a/v1.2") == "csv"
+    assert detect_format("a/ratings.csv") == "csv"
+    assert detect_format("a/*.txt") == "csv"
+    assert detect_format("a/v1.2/") == "files"
+    assert detect_format("a/training_set") == "files"
+
+
+def test_both_layouts_read_the_same_ratings_and_the_whole_job_writes_them(spark):
+    from tilefactor.plans.factorize import factorize
+    from tilefactor.sources.ratings import MalformedInputError, read_ratings
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{folder}/v1.2")
+    with open(f"{folder}/v1.2/part.csv", "w") as fh:
+        fh.write("10,3,5\n10,7,3\n10,9,4\n20,3,4\n20,9,1\n35,7,2\n35,9,5\n")
+    os.mkdir(f"{folder}/by_title")
+    for name, text in {"a.txt": "3:\n10,5,2005-01-02\n20,4,2005-02-03",
+                       "b.txt": "7:\n10,3,2005-03-04\n35,2,2005-04-05\n",
+                       "c.txt": "9:\r\n10,4,2005-05-06\r\n20,1,2005-06-07\r\n35,5,2005-07-08\r\n"}.items():
+        with open(f"{folder}/by_title/{name}", "w", newline="") as fh:
+            fh.write(text)
+    csv_rows = sorted(tuple(r) for r in read_ratings(spark, f"{folder}/v1.2").collect())
+    file_rows = sorted(tuple(r) for r in read_ratings(spark, f"{folder}/by_title").collect())
+    assert csv_rows == file_rows and len(csv_rows) == 7
+    with open(f"{folder}/by_title/d.txt", "w") as fh:
+        fh.write("10,4\n")
+    with pytest.raises(MalformedInputError):
+        read_ratings(spark, f"{folder}/by_title")
+    model = factorize(spark, f"{folder}/v1.2", f"{folder}/W", f"{folder}/H", k=2, d=2, epochs=2,
+                      beta=0.6, lam=0.1, loss_dir=f"{folder}/log")
+    w = read_dense_csv(spark, f"{folder}/W").orderBy("line").collect()
+    h = read_dense_csv(spark, f"{folder}/H").orderBy("line").collect()
+    assert [len(r["values"]) for r in w] == [2, 2, 2]
+    assert [len(r["values"]) for r in h] == [3, 3]
+    log = [r["value"] for r in spark.read.text(f"{folder}/log/2factors.txt").collect()]
+    assert [line.split(",")[0] for line in log[:2]] == ["0", "1"]
+    assert float(log[2]) == pytest.approx(model.losses[-1][1])

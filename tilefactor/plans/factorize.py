@@ -18,6 +18,8 @@ from tilefactor.operators.indexing import index_ids, lookup_join
 from tilefactor.plans.ingest import quarantine_table
 from tilefactor.plans.training import FactorModel, fit
 from tilefactor.sinks.csv_matrix import write_title_factors_csv, write_user_factors_csv
+from tilefactor.sinks.loss_log import write_loss_log
+from tilefactor.sources.ratings import read_ratings
 from tilefactor.sources import rating_lines as csv_lines
 from tilefactor.sources import title_files as archive
 from tilefactor.sources.tables import rating_samples, read_table
@@ -105,6 +107,25 @@ def factorize_ratings(ratings: DataFrame, out_dir: str, k: int, d: int, epochs:
     return model
 
 
+def factorize(spark: SparkSession, input_path: str, w_path: str, h_path: str, k: int, d: int,
+              epochs: int, beta: float, lam: float, seed: int = 42, schedule: str = "update",
+              format: str = "auto", loss_dir: str | None = None) -> FactorModel:
+    """The whole command-line job: read ratings (CSV files or a per-title folder), index,
+    seed, train, and write W (m lines of k numbers) to ``w_path`` and H (k lines of n
+    numbers) to ``h_path``; with ``loss_dir`` also the loss log ``<k>factors.txt``."""
+    ratings = read_ratings(spark, input_path, format)
+    model = fit(ratings, k=k, d=d, epochs=epochs, beta=beta, lam=lam, seed=seed,
+                schedule=schedule, track_loss=loss_dir is not None, loss_duplicates="sum",
+                check_finite=True)
+    w = model.factors.where(F.col("t") == 0).select("idx", "vec")
+    h = model.factors.where(F.col("t") == 1).select("idx", "vec")
+    write_user_factors_csv(w, k, w_path, indexed=True)
+    write_title_factors_csv(h, k, h_path, indexed=True)
+    if loss_dir is not None:
+        write_loss_log(spark, model.losses, model.losses[-1][1], loss_dir, k)
+    return model
+
+
 def factorize_lines(lines: DataFrame, out_dir: str, **params) -> FactorModel:
     """Whole job from raw CSV lines ``(file_name, line_no, line)``: invalid lines are
     quarantined, the valid ones train the model."""
@@ -152,11 +173,6 @@ def factorize_events(spark: SparkSession, base_dir: str, schedule: str = "epoch"
     return saved_vectors(spark, out_dir)
 
 
-def loss_log_lines(losses: list, final_loss: float) -> list[str]:
-    """'epoch,loss' lines from epoch 0, then the bare final loss."""
-    return [f"{e},{loss!r}" for e, loss in losses if e >= 0] + [repr(final_loss)]
-
-
 def factorize_with_loss_log(spark: SparkSession, base_dir: str, k: int = 4, d: int = 3,
                             epochs: int = 2, beta: float = 0.6, lam: float = 0.1,
                             seed: int = 42) -> DataFrame:
@@ -167,9 +183,7 @@ def factorize_with_loss_log(spark: SparkSession, base_dir: str, k: int = 4, d: i
                             epochs=epochs, beta=beta, lam=lam, seed=seed, schedule="update",
                             track_loss=True)
     final = model.losses[-1][1]
-    lines = loss_log_lines(model.losses, final)
-    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{out_dir}/{k}factors.txt")
+    write_loss_log(spark, model.losses, final, out_dir, k)
     rows = [(e, loss) for e, loss in model.losses if e >= 0] + [(None, final)]
     return spark.createDataFrame(rows, "epoch int, loss double")
 
