@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilefactor.config import broadcast_row_limit
-from tilefactor.functions.vectors import dot, seeded_vector
+from tilefactor.functions.vectors import seeded_vector
 from tilefactor.operators.numbering import sequence_numbers
 from tilefactor.operators.sgd import TITLE, USER, make_kernel, sgd_stratum
 from tilefactor.operators.tiling import assign_blocks, per_epoch_rate
