@@ -16,7 +16,7 @@ from tilefactor.functions.vectors import dot, md5_unit, seeded_vector
 from tilefactor.operators.factors import pack_factors
 from tilefactor.operators.indexing import index_ids, lookup_join
 from tilefactor.plans.ingest import quarantine_table
-from tilefactor.plans.training import FactorModel, fit
+from tilefactor.plans.training import FactorModel, PreparedRatings, fit, prepare_ratings
 from tilefactor.sinks.csv_matrix import write_title_factors_csv, write_user_factors_csv
 from tilefactor.sinks.loss_log import write_loss_log
 from tilefactor.sources.ratings import read_ratings
@@ -243,13 +243,13 @@ def holdout_split(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 
 def holdout_error(split: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float,
-                  seed: int = 42) -> dict:
+                  seed: int = 42, prepared: PreparedRatings | None = None) -> dict:
     """Train per epoch on the 'train' rows and score the 'test' rows both of whose ids occur
     in training: n_test, n_scored and rmse."""
     train = split.where(F.col("part") == "train").select("user_id", "title_id", "rating")
     test = split.where(F.col("part") == "test").select("user_id", "title_id", "rating")
     model = fit(train, k=k, d=d, epochs=epochs, beta=beta, lam=lam, seed=seed, schedule="epoch",
-                check_finite=False)
+                check_finite=False, prepared=prepared)
     u = model.user_vectors().select("user_id", F.col("vec").alias("w"))
     t = model.title_vectors().select("title_id", F.col("vec").alias("h"))
     scored = lookup_join(lookup_join(test, t, "title_id", "left"), u, "user_id", "left")
@@ -274,11 +274,14 @@ def hyperparameter_sweep(spark: SparkSession, base_dir: str, ks=(2, 4), lambdas=
                          d: int = 4, epochs: int = 2, beta: float = 0.8, seed: int = 42) -> DataFrame:
     """Held-out error for every (k, lambda) of the grid; the lowest rmse is marked best."""
     split = split_ratings(read_table(spark, base_dir, "rating_events")).persist()
+    # every grid point trains on the same rows: index and place them once
+    prepared = prepare_ratings(split.where(F.col("part") == "train"), d)
     rows = []
     for k in ks:
         for lam in lambdas:
-            res = holdout_error(split, k, d, epochs, beta, lam, seed)
+            res = holdout_error(split, k, d, epochs, beta, lam, seed, prepared)
             rows.append((k, float(lam), res["n_scored"], res["rmse"]))
+    prepared.release()
     split.unpersist()
 
     def rank(r):

@@ -164,6 +164,35 @@ def prepare_cells(ratings: DataFrame, users: DataFrame, titles: DataFrame, d: in
     return cells
 
 
+@dataclass
+class PreparedRatings:
+    """Dense indexes and the placed, cached ratings of one ratings table for one d."""
+
+    users: DataFrame
+    titles: DataFrame
+    cells: DataFrame
+    d: int
+    nnz: int
+    m: int
+    n: int
+    checksum: str
+
+    def release(self) -> None:
+        self.cells.unpersist()
+
+
+def prepare_ratings(ratings: DataFrame, d: int) -> PreparedRatings:
+    """Index ids and place the tiled ratings once, for one or several fits with this d."""
+    if d < 1:
+        raise ValueError("d must be at least 1")
+    ratings = ratings.select("user_id", "title_id", "rating")
+    users, titles, stats = index_ratings(ratings)
+    cells = prepare_cells(ratings, users, titles, d, stats["m"], stats["n"])
+    stats.pop("counts").unpersist()
+    return PreparedRatings(users=users, titles=titles, cells=cells, d=d, nnz=stats["nnz"],
+                           m=stats["m"], n=stats["n"], checksum=stats["checksum"])
+
+
 def squared_loss(cells: DataFrame, factors: DataFrame, m: int, n: int,
                  duplicates: str = "each") -> float:
     """Sum of (rating - w_i . h_j)^2 over ``cells``; see ``tilefactor.operators.scoring``."""
@@ -188,7 +217,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
         loss_duplicates: str = "each", start_users: DataFrame | None = None,
         start_titles: DataFrame | None = None, state_dir: str | None = None,
         check_finite: bool = True, strata: list[int] | None = None,
-        epoch_budget: int | None = None) -> FactorModel:
+        epoch_budget: int | None = None,
+        prepared: PreparedRatings | None = None) -> FactorModel:
     """Learn user and title factors by DSGD.
 
     Parameters follow the usual notation: ``k`` factors, ``d`` blocks per side,
@@ -202,15 +232,20 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
     a factor becomes NaN or infinite; without it such values are returned as they
     are. ``strata`` restricts every epoch to the listed strata (a partial sweep).
     ``epoch_budget`` stops after that many epochs in this call, for time-boxed runs
-    that a later call with the same ``state_dir`` continues.
+    that a later call with the same ``state_dir`` continues. ``prepared`` reuses the
+    indexes and placed ratings of ``prepare_ratings`` across several fits (a parameter
+    sweep); ``ratings`` is then ignored.
     """
     check_parameters(k, d, epochs, beta, lam, schedule)
-    spark = ratings.sparkSession
-    ratings = ratings.select("user_id", "title_id", "rating")
-    users, titles, stats = index_ratings(ratings)
-    nnz, m, n = stats["nnz"], stats["m"], stats["n"]
-    cells = prepare_cells(ratings, users, titles, d, m, n)
-    stats.pop("counts").unpersist()
+    own = prepared is None
+    if own:
+        prepared = prepare_ratings(ratings, d)
+    elif prepared.d != d:
+        raise ValueError(f"the prepared ratings are tiled for d={prepared.d}, not d={d}")
+    spark = prepared.cells.sparkSession
+    users, titles, cells = prepared.users, prepared.titles, prepared.cells
+    nnz, m, n = prepared.nnz, prepared.m, prepared.n
+    stats = {"checksum": prepared.checksum}
 
     factors = _start_factors(users, titles, k, seed, start_users, start_titles)
     warm = None
@@ -259,6 +294,7 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
                                   "epoch int, fingerprint string, loss double") \
                 .write.mode("append").parquet(f"{state_dir}/progress")
 
-    cells.unpersist()
+    if own:
+        cells.unpersist()
     return FactorModel(users=users, titles=titles, factors=factors, k=k, m=m, n=n, nnz=nnz,
                        losses=losses, warm=warm)
