@@ -104,3 +104,25 @@ def update_positions(spark: SparkSession, base_dir: str, d: int = 4, beta: float
         "user_id", "title_id", "rating", "stratum", "block", "p",
         per_update_rate(F.col("p"), 0, nnz, beta).alias("rate_0"),
         per_update_rate(F.col("p"), 1, nnz, beta).alias("rate_1"))
+
+
+def tile_balance_report(spark: SparkSession, base_dir: str, d: int = 4) -> DataFrame:
+    """Per (stratum, block) tile: ratings, the title with most ratings in it and how many.
+
+    A tile is trained sequentially in one task, and its hottest title's updates form a
+    chain that no batching can shorten, so these figures show whether d is large enough
+    for the hottest tile to fit one task. Empty tiles are listed with zeros.
+    """
+    events = _events(spark, base_dir)
+    cells = assign_blocks(_encoded(events), d)
+    per_title = cells.groupBy("stratum", "block", "title_id").agg(F.count(F.lit(1)).alias("c"))
+    per_tile = per_title.groupBy("stratum", "block").agg(
+        F.sum("c").alias("n_ratings"),
+        F.max(F.struct(F.col("c"), (-F.col("title_id")).alias("neg_id"))).alias("top"))
+    grid = spark.range(d * d).select((F.col("id") / d).cast("int").alias("stratum"),
+                                     F.pmod(F.col("id"), F.lit(d)).cast("int").alias("block"))
+    return grid.join(per_tile, ["stratum", "block"], "left").select(
+        "stratum", "block",
+        F.coalesce("n_ratings", F.lit(0)).cast("long").alias("n_ratings"),
+        (-F.col("top.neg_id")).alias("hottest_title_id"),
+        F.coalesce(F.col("top.c"), F.lit(0)).cast("long").alias("hottest_title_rows"))
