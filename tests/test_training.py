@@ -126,13 +126,15 @@ def odd_rows():
     return rows
 
 
-@pytest.mark.parametrize("schedule,beta,d", [("update", 0.6, 3), ("epoch", 0.8, 2), ("update", 0.6, 5)])
-def test_parallel_fit_equals_serial_loop(spark, schedule, beta, d):
+@pytest.mark.parametrize("schedule,beta,d,placement", [
+    ("update", 0.6, 3, "cache"), ("epoch", 0.8, 2, "cache"), ("update", 0.6, 5, "cache"),
+    ("update", 0.6, 3, "table")])
+def test_parallel_fit_equals_serial_loop(spark, schedule, beta, d, placement):
     rows = odd_rows()
     expected = serial_sgd(rows, k=3, d=d, epochs=2, beta=beta, lam=0.1, schedule=schedule)
     ratings = tiny(spark, rows).repartition(7)
     model = fit(ratings, k=3, d=d, epochs=2, beta=beta, lam=0.1, schedule=schedule,
-                check_finite=False)
+                check_finite=False, placement=placement)
     assert_vectors_close(vectors(model), expected)
 
 

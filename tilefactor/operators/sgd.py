@@ -194,13 +194,17 @@ def keyed_factors(factors: DataFrame, d: int, stratum: int) -> DataFrame:
     return factors.withColumn("block", key).repartitionById(d, "block")
 
 
-def sgd_stratum(cells: DataFrame, factors: DataFrame, d: int, stratum: int, kernel) -> DataFrame:
+def sgd_stratum(cells: DataFrame, factors: DataFrame, d: int, stratum: int, kernel,
+                placed: bool = True) -> DataFrame:
     """Train every tile of ``stratum``; returns all factor rows, touched or not.
 
-    ``cells`` must hold (block, stratum, i, j, rating) and be partitioned with
-    ``repartitionById(d, "block")`` so that the ratings side needs no exchange.
+    ``cells`` holds (block, stratum, i, j, rating). When ``placed``, it is already
+    partitioned with ``repartitionById(d, "block")`` and the ratings side needs no
+    exchange; otherwise the stratum's ratings are placed by block here.
     """
     ratings = cells.where(F.col("stratum") == stratum).select("block", "i", "j", "rating")
+    if not placed:
+        ratings = ratings.repartitionById(d, "block")
     keyed = keyed_factors(factors, d, stratum).select("block", "t", "idx", "cnt", "vec")
     return (ratings.groupBy("block").cogroup(keyed.groupBy("block"))
             .applyInArrow(lambda left, right: kernel(left, right), schema=FACTOR_SCHEMA))

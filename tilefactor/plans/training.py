@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilefactor.config import broadcast_row_limit
+from tilefactor.config import broadcast_row_limit, scratch_path
 from tilefactor.functions.vectors import seeded_vector
 from tilefactor.operators.numbering import sequence_numbers
 from tilefactor.operators.sgd import TITLE, USER, make_kernel, sgd_stratum
@@ -148,17 +148,36 @@ def index_ratings(ratings: DataFrame):
     return users, titles, stats
 
 
+PLACEMENTS = ("cache", "table")
+
+
 def prepare_cells(ratings: DataFrame, users: DataFrame, titles: DataFrame, d: int,
-                  m: int, n: int) -> DataFrame:
-    """Encoded, tiled ratings placed one block per partition and cached."""
-    limit = broadcast_row_limit(ratings.sparkSession)
+                  m: int, n: int, placement: str = "cache") -> DataFrame:
+    """Encoded, tiled ratings, placed for the stratum steps.
+
+    ``placement="cache"`` puts block b in partition b and caches it (memory, then
+    disk), sorted by stratum: no step moves a rating again, and a partition holds
+    about nnz/d ratings. ``placement="table"`` writes the tiled ratings once as a
+    Parquet table partitioned by stratum below the checkpoint folder; each step then
+    reads only its stratum's folder and places those nnz/d ratings by block, so no
+    executor has to hold a block across all strata, at the price of moving every
+    rating once per epoch.
+    """
+    if placement not in PLACEMENTS:
+        raise ValueError(f"placement must be one of {PLACEMENTS}")
+    spark = ratings.sparkSession
+    limit = broadcast_row_limit(spark)
     u = users.select("user_id", "i")
     t = titles.select("title_id", "j")
     cells = ratings.join(F.broadcast(u) if m <= limit else u, "user_id") \
         .join(F.broadcast(t) if n <= limit else t, "title_id") \
         .select("i", "j", F.col("rating").cast("double").alias("rating"))
-    cells = (assign_blocks(cells, d).select("block", "stratum", "i", "j", "rating")
-             .repartitionById(d, "block").sortWithinPartitions("stratum")
+    tiled = assign_blocks(cells, d).select("block", "stratum", "i", "j", "rating")
+    if placement == "table":
+        path = scratch_path(spark, "tiled_ratings")
+        tiled.write.partitionBy("stratum").parquet(path)
+        return spark.read.parquet(path)
+    cells = (tiled.repartitionById(d, "block").sortWithinPartitions("stratum")
              .persist(StorageLevel.MEMORY_AND_DISK))
     cells.count()
     return cells
@@ -176,21 +195,23 @@ class PreparedRatings:
     m: int
     n: int
     checksum: str
+    placement: str = "cache"
 
     def release(self) -> None:
         self.cells.unpersist()
 
 
-def prepare_ratings(ratings: DataFrame, d: int) -> PreparedRatings:
+def prepare_ratings(ratings: DataFrame, d: int, placement: str = "cache") -> PreparedRatings:
     """Index ids and place the tiled ratings once, for one or several fits with this d."""
     if d < 1:
         raise ValueError("d must be at least 1")
     ratings = ratings.select("user_id", "title_id", "rating")
     users, titles, stats = index_ratings(ratings)
-    cells = prepare_cells(ratings, users, titles, d, stats["m"], stats["n"])
+    cells = prepare_cells(ratings, users, titles, d, stats["m"], stats["n"], placement)
     stats.pop("counts").unpersist()
     return PreparedRatings(users=users, titles=titles, cells=cells, d=d, nnz=stats["nnz"],
-                           m=stats["m"], n=stats["n"], checksum=stats["checksum"])
+                           m=stats["m"], n=stats["n"], checksum=stats["checksum"],
+                           placement=placement)
 
 
 def squared_loss(cells: DataFrame, factors: DataFrame, m: int, n: int,
@@ -218,7 +239,7 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
         start_titles: DataFrame | None = None, state_dir: str | None = None,
         check_finite: bool = True, strata: list[int] | None = None,
         epoch_budget: int | None = None,
-        prepared: PreparedRatings | None = None) -> FactorModel:
+        prepared: PreparedRatings | None = None, placement: str = "cache") -> FactorModel:
     """Learn user and title factors by DSGD.
 
     Parameters follow the usual notation: ``k`` factors, ``d`` blocks per side,
@@ -234,12 +255,13 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
     ``epoch_budget`` stops after that many epochs in this call, for time-boxed runs
     that a later call with the same ``state_dir`` continues. ``prepared`` reuses the
     indexes and placed ratings of ``prepare_ratings`` across several fits (a parameter
-    sweep); ``ratings`` is then ignored.
+    sweep); ``ratings`` is then ignored. ``placement`` chooses how the ratings wait
+    between steps (see ``prepare_cells``).
     """
     check_parameters(k, d, epochs, beta, lam, schedule)
     own = prepared is None
     if own:
-        prepared = prepare_ratings(ratings, d)
+        prepared = prepare_ratings(ratings, d, placement)
     elif prepared.d != d:
         raise ValueError(f"the prepared ratings are tiled for d={prepared.d}, not d={d}")
     spark = prepared.cells.sparkSession
@@ -280,7 +302,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
             rate = per_epoch_rate(epoch, beta) if schedule == "epoch" else None
             kernel = make_kernel(k, lam, rate, epoch, nnz, beta, check_finite)
             for s in (range(d) if strata is None else strata):
-                factors = sgd_stratum(cells, factors, d, s, kernel)
+                factors = sgd_stratum(cells, factors, d, s, kernel,
+                                      placed=prepared.placement == "cache")
             if state_dir is None:
                 factors = factors.checkpoint(eager=True)
             else:
