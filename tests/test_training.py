@@ -245,3 +245,11 @@ def test_level_batches_equal_the_sequential_tile(contention):
     sgd_tile(a, b, v, wl, hl, reg_w.tolist(), reg_h.tolist(), rates.tolist())
     np.testing.assert_array_equal(np.array(wl), wb)
     np.testing.assert_array_equal(np.array(hl), hb)
+
+
+def test_progress_callback_sees_every_epoch(spark):
+    seen = []
+    model = fit(tiny(spark), k=2, d=2, epochs=3, beta=0.6, lam=0.1, schedule="update",
+                track_loss=True, on_epoch=lambda epoch, loss: seen.append((epoch, loss)))
+    assert seen == model.losses
+    assert [e for e, _ in seen] == [-1, 0, 1, 2]

@@ -239,7 +239,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
         start_titles: DataFrame | None = None, state_dir: str | None = None,
         check_finite: bool = True, strata: list[int] | None = None,
         epoch_budget: int | None = None,
-        prepared: PreparedRatings | None = None, placement: str = "cache") -> FactorModel:
+        prepared: PreparedRatings | None = None, placement: str = "cache",
+        on_epoch=None) -> FactorModel:
     """Learn user and title factors by DSGD.
 
     Parameters follow the usual notation: ``k`` factors, ``d`` blocks per side,
@@ -256,7 +257,9 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
     that a later call with the same ``state_dir`` continues. ``prepared`` reuses the
     indexes and placed ratings of ``prepare_ratings`` across several fits (a parameter
     sweep); ``ratings`` is then ignored. ``placement`` chooses how the ratings wait
-    between steps (see ``prepare_cells``).
+    between steps (see ``prepare_cells``). ``on_epoch(epoch, loss)`` is called after
+    every finished epoch (loss is None unless tracked), and with epoch -1 once the
+    start vectors are scored, for progress reports.
     """
     check_parameters(k, d, epochs, beta, lam, schedule)
     own = prepared is None
@@ -295,6 +298,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
 
         if track_loss and first_epoch == 0:
             losses.append((-1, squared_loss(cells, factors, m, n, loss_duplicates)))
+            if on_epoch is not None:
+                on_epoch(-1, losses[-1][1])
 
         for epoch in range(first_epoch, epochs):
             if epoch_budget is not None and epoch - first_epoch >= epoch_budget:
@@ -313,6 +318,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
             loss = squared_loss(cells, factors, m, n, loss_duplicates) if track_loss else None
             if track_loss:
                 losses.append((epoch, loss))
+            if on_epoch is not None:
+                on_epoch(epoch, loss)
             if state_dir is not None:
                 spark.createDataFrame([(epoch, fingerprint, loss)],
                                       "epoch int, fingerprint string, loss double") \
