@@ -49,12 +49,16 @@ def _powers(count: int, base: int) -> np.ndarray:
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that the column's texts take about `most` bytes; one text is never cut."""
+    """Cut a batch into parts of about `most` bytes in the column and at most 16,384 rows.
+
+    One text is never cut.
+    """
     if not batch.num_rows:
         return
     lengths = np.array(pc.binary_length(batch.column(column)).fill_null(0), np.int64)
     part = (np.cumsum(lengths) - lengths) // most
-    cuts = np.flatnonzero(np.diff(part)) + 1
+    rows = np.arange(batch.num_rows) >> 14
+    cuts = np.flatnonzero(np.diff(part) | np.diff(rows)) + 1
     for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
         yield batch.slice(a, b - a)
 
