@@ -99,10 +99,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             empty = np.bincount((keys >> U64(48)).astype(np.int64), minlength=part.num_rows) == 0
             bytes_ = signatures.astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("text_key"), pa.array(digests.astype(np.int64)),
+                [part.column("doc_id"), part.column("row"), pa.array(digests.astype(np.int64)),
                  pa.array([None if e else s.tobytes() for e, s in zip(empty, bytes_, strict=True)], pa.binary()),
                  pa.array([None if e else b for e, b in zip(empty, bands.astype(np.int64), strict=True)], pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "node", "signature", "bands"])
+                names=["doc_id", "row", "node", "signature", "bands"])
 
 
 def likely_links(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
@@ -184,19 +184,20 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     link, and links are joined to groups in Spark.
 
     Returns a row per input row: doc_id, group_id (the smallest doc_id of the group),
-    copy_of (the smallest doc_id with the same words) and group_size.
+    copy_of (the smallest doc_id with the same words), group_size, row (xxhash64 of doc_id
+    and text) and is_first: whether the row, or one equal to it, stands for its group.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row"), "text")
     path = scratch_path(spark, "text-signatures")
-    schema = "doc_id long, text_key long, node long, signature binary, bands array<long>"
+    schema = "doc_id long, row long, node long, signature binary, bands array<long>"
     texts.mapInArrow(_sketch, schema).write.parquet(path)
     sketches = spark.read.schema(schema).parquet(path)
     nodes = sketches.where("bands is not null").groupBy("node").agg(
-        F.min("text_key").alias("text_key"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
+        F.min("row").alias("row"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     path = scratch_path(spark, "distinct-texts")
     nodes.write.parquet(path)
-    nodes = spark.read.schema("node long, text_key long, signature binary, bands array<long>").parquet(path)
+    nodes = spark.read.schema("node long, row long, signature binary, bands array<long>").parquet(path)
 
     placed = nodes.select("node", F.posexplode("bands").alias("number", "band"))
     crowded = placed.groupBy("band").count().where("count > 1").select("band")
@@ -208,22 +209,31 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
              .mapInArrow(_link(similarity - SLACK), "a long, b long").distinct().checkpoint())
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(ends, "node").select("node", "text_key")
+    wanted = nodes.join(ends, "node").select("node", "row")
     path = scratch_path(spark, "linked-texts")
-    (texts.select("text_key", "text").join(wanted, "text_key").groupBy("node").agg(F.first("text").alias("text"))
+    (texts.select("row", "text").join(wanted, "row").groupBy("node").agg(F.first("text").alias("text"))
      .write.parquet(path))
     stored = spark.read.schema("node long, text string").parquet(path)
     pairs = (links.join(stored.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
              .join(stored.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"))
     groups = connected_components(pairs.mapInArrow(_verify(similarity), "a long, b long"))
 
-    copies = (sketches.groupBy("node").agg(F.min("doc_id").alias("copy_of"), F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    copies = (sketches.groupBy("node").agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
               .join(groups, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    sizes = copies.groupBy("label").agg(F.min("copy_of").alias("group_id"), F.sum("copies").alias("group_size"))
-    return (sketches.select("doc_id", "node").join(copies.join(sizes, "label"), "node")
-            .select("doc_id", "group_id", "copy_of", "group_size"))
+    whole = copies.groupBy("label").agg(F.min("first").alias("group"), F.sum("copies").alias("group_size"))
+    return (sketches.select("doc_id", "node", "row").join(copies.join(whole, "label"), "node")
+            .select("doc_id", F.col("group.doc_id").alias("group_id"), F.col("first.doc_id").alias("copy_of"), "group_size",
+                    "row", (F.col("row") == F.col("group.row")).alias("is_first")))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The documents with one row of each group left: that of the smallest doc_id."""
+    first = group_near_duplicates(docs, similarity).where("is_first").select(F.col("row").alias("_row"))
+    row = F.xxhash64(F.col("doc_id").cast("long"), "text")
+    return docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return group_near_duplicates(read_table(spark, sf_dir, "documents"))
+    return group_near_duplicates(read_table(spark, sf_dir, "documents")).drop("row", "is_first")
