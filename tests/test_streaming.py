@@ -11,6 +11,7 @@ import pytest
 from tests.helpers import assert_same_rows
 from tilefactor.plans import event_reports, stored_model
 from tilefactor.streaming import events as streams
+from tilefactor.streaming import queries
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +98,16 @@ def test_daily_counts_drop_only_late_events(spark, arriving):
     for r in out.itertuples():
         assert r.n_events <= exact[(r.day, r.title_id)]
     assert out.n_events.sum() >= 0.9 * len(distinct)
+
+
+def test_a_table_streams_alike_as_one_file_and_as_a_folder(spark, arriving):
+    work, events = arriving
+    warehouse = tempfile.mkdtemp(prefix="tables-", dir=work)
+    deliver(work, [f"part-{n}.parquet" for n in range(5)], f"{warehouse}/folder/rating_events.parquet")
+    os.mkdir(f"{warehouse}/file")
+    events.to_parquet(f"{warehouse}/file/rating_events.parquet", index=False)
+    for name in ("stream_ingest_events", "stream_title_counts", "stream_daily_counts_watermark",
+                 "stream_current_ratings"):
+        whole, parts = (getattr(queries, name)(spark, f"{warehouse}/{kind}").toPandas() for kind in ("file", "folder"))
+        assert len(whole)
+        assert_same_rows(parts, whole)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tilefactor.operators.scoring import cell_loss
+from tilefactor.plans import training
 from tilefactor.plans.training import fit, index_ratings, prepare_cells
 
 TINY = [(10, 3, 5.0), (10, 7, 3.0), (10, 9, 4.0), (20, 3, 4.0), (20, 9, 1.0), (35, 7, 2.0),
@@ -195,14 +196,46 @@ def test_resumed_run_equals_uninterrupted_run(spark):
     params = dict(k=2, d=3, epochs=3, beta=0.6, lam=0.1, schedule="update")
     full = vectors(fit(tiny(spark, rows), **params))
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    fit(tiny(spark, rows), state_dir=state, epoch_budget=1, **params)
-    fit(tiny(spark, rows), state_dir=state, epoch_budget=1, **params)
+
+    def stop(epoch, loss):
+        raise KeyboardInterrupt
+
+    for _ in range(2):
+        with pytest.raises(KeyboardInterrupt):
+            fit(tiny(spark, rows), state_dir=state, on_epoch=stop, **params)
     resumed = vectors(fit(tiny(spark, rows), state_dir=state, **params))
     assert_vectors_close(resumed, full, tol=0)
     with pytest.raises(ValueError):
         fit(tiny(spark, rows), state_dir=state, **dict(params, lam=0.2))
 
 
+def test_a_saved_run_refuses_other_start_vectors(spark):
+    u, t = starts(spark)
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    params = dict(k=2, d=2, epochs=1, beta=0.6, lam=0.1, state_dir=state, start_titles=t)
+    fit(tiny(spark), start_users=u, **params)
+    with pytest.raises(ValueError, match="other parameters or input"):
+        fit(tiny(spark), start_users=u.limit(1), **params)
+
+
+def test_fine_tilings_keep_plans_short_and_factors_equal(spark, monkeypatch):
+    steps = []
+    real = training.sgd_stratum
+
+    def counted(cells, factors, *args, **kwargs):
+        out = real(cells, factors, *args, **kwargs)
+        steps.append(out._jdf.queryExecution().logical().toString().count("FlatMapCoGroupsInArrow"))
+        return out
+
+    monkeypatch.setattr(training, "sgd_stratum", counted)
+    params = dict(k=2, d=5, epochs=1, beta=0.6, lam=0.1, schedule="update")
+    monkeypatch.setattr(training, "STRATA_PER_PLAN", 2)
+    short = vectors(fit(tiny(spark, odd_rows()), **params))
+    assert max(steps) == 2
+    monkeypatch.setattr(training, "STRATA_PER_PLAN", 100)
+    assert_vectors_close(vectors(fit(tiny(spark, odd_rows()), **params)), short, tol=0)
+
+
 def test_planted_low_rank_loss_falls(spark):
     rng = np.random.default_rng(7)
     wu, ht = rng.random((60, 3)), rng.random((40, 3))

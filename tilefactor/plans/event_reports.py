@@ -7,6 +7,7 @@ arrivals and device clocks running behind are all expected.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +27,14 @@ def in_range(rating: Column) -> Column:
     return (rating >= 1) & (rating <= 5)
 
 
+def _strip(text: Column) -> Column:
+    """The text without white space of any kind at both ends."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def normalized_client(client: Column) -> Column:
     """Device family folded to trimmed lower case; null or blank becomes 'unknown'."""
-    c = F.lower(F.trim(client))
+    c = F.lower(_strip(client))
     return F.when(c.isNull() | (c == ""), F.lit("unknown")).otherwise(c)
 
 
@@ -105,12 +111,43 @@ def merge_current_ratings(stored: DataFrame | None, batch: DataFrame) -> DataFra
         F.col("n_events").cast("long").alias("n_events"))
 
 
+def merge_into_table(spark: SparkSession, events: DataFrame, table_path: str) -> DataFrame:
+    """Merge a batch of events into the current-ratings table stored under ``table_path``.
+
+    Each merge writes a new version and then notes it, with a checksum of the batch, in
+    the table's log. So a merge that fails leaves the last version in force, and a batch
+    merged before changes nothing. Earlier versions stay on disk.
+    """
+    log_path, log_schema = f"{table_path}/merges", "version int, batch string"
+    log = spark.read.schema(log_schema).parquet(log_path).collect() if _exists(spark, log_path) else []
+    stored = None
+    if log:
+        last = max(row["version"] for row in log)
+        stored = spark.read.parquet(f"{table_path}/version-{last:06d}")
+    digest = F.sum(F.xxhash64(*events.columns).cast("decimal(38,0)"))
+    batch = "{}-{}".format(*events.agg(F.count(F.lit(1)), digest).first())
+    if batch in {row["batch"] for row in log}:
+        return stored
+    version = last + 1 if log else 0
+    path = f"{table_path}/version-{version:06d}"
+    merge_current_ratings(stored, events).write.mode("overwrite").parquet(path)
+    spark.createDataFrame([(version, batch)], log_schema).coalesce(1).write.mode("append").parquet(log_path)
+    return spark.read.parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def upsert_current_ratings(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge all events into an (initially empty) stored current-ratings table."""
+    """Merge all events into the current-ratings table at ``table_path`` (by default a new one)."""
     table_path = table_path or scratch_path(spark, "current_ratings")
-    merged = merge_current_ratings(None, _events(spark, base_dir))
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path).select("user_id", "title_id", "rating", "rated_at", "n_events")
+    merged = merge_into_table(spark, _events(spark, base_dir), table_path)
+    return merged.select("user_id", "title_id", "rating", "rated_at", "n_events")
 
 
 def events_by_client(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ Every job reads whole tables; the ratings are the samples, repeats included.
 
 from __future__ import annotations
 
+import hashlib
 import math
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,34 +70,6 @@ def loss_curve_per_update(spark: SparkSession, base_dir: str, k: int = 4, d: int
                       schedule="update")
 
 
-def training_throughput(spark: SparkSession, base_dir: str, k: int = 4, d: int = 4,
-                        epochs: int = 3, beta: float = 0.6, lam: float = 0.1,
-                        seed: int = 42) -> DataFrame:
-    """Speed and reconstruction error of the per-update fit on the whole event table:
-    per epoch, wall-clock seconds, ratings trained per second and the training loss.
-
-    Epoch -1 covers the preparation (indexing and placing the ratings) and scoring the
-    start vectors. Timings depend on the cluster; the losses do not.
-    """
-    samples = _samples(spark, base_dir)
-    marks = [time.monotonic()]
-    rows = []
-    prepared = prepare_ratings(samples, d)
-
-    def record(epoch, loss):
-        now = time.monotonic()
-        seconds = now - marks[-1]
-        marks.append(now)
-        speed = prepared.nnz / seconds if epoch >= 0 and seconds > 0 else None
-        rows.append((epoch, seconds, speed, loss))
-
-    fit(samples, k=k, d=d, epochs=epochs, beta=beta, lam=lam, seed=seed, schedule="update",
-        track_loss=True, prepared=prepared, on_epoch=record, check_finite=False)
-    prepared.release()
-    return spark.createDataFrame(rows, "epoch int, seconds double, ratings_per_second double, "
-                                       "loss double")
-
-
 def save_model(model: FactorModel, out_dir: str) -> None:
     """Factor tables with raw id, index and vector, plus the two index tables, as Parquet."""
     model.user_vectors().write.mode("overwrite").parquet(f"{out_dir}/user_factors")
@@ -183,7 +155,7 @@ def factorize_csv_per_update(spark: SparkSession, base_dir: str, k: int = 4, d:
 
 
 def factorize_files_per_epoch(spark: SparkSession, base_dir: str, k: int = 4, d: int = 3,
-                              epochs: int = 2, beta: float = 0.8, lam: float = 0.1,
+                              epochs: int = 2, beta: float = 1.2, lam: float = 0.1,
                               seed: int = 42) -> DataFrame:
     """Whole job from the per-title archive files with one learning rate per epoch."""
     out_dir = scratch_path(spark, "factorize_files")
@@ -193,7 +165,7 @@ def factorize_files_per_epoch(spark: SparkSession, base_dir: str, k: int = 4, d:
 
 
 def factorize_events(spark: SparkSession, base_dir: str, schedule: str = "epoch", k: int = 4,
-                     d: int = 4, epochs: int = 2, beta: float = 0.8, lam: float = 0.1,
+                     d: int = 4, epochs: int = 2, beta: float = 1.2, lam: float = 0.1,
                      seed: int = 42) -> DataFrame:
     """Whole job on the event table with a chosen learning-rate schedule."""
     out_dir = scratch_path(spark, "factorize_events")
@@ -218,7 +190,7 @@ def factorize_with_loss_log(spark: SparkSession, base_dir: str, k: int = 4, d: i
 
 
 def factorize_warm_start(spark: SparkSession, base_dir: str, k: int = 10, d: int = 4,
-                         epochs: int = 2, beta: float = 0.8, lam: float = 0.1,
+                         epochs: int = 2, beta: float = 1.2, lam: float = 0.1,
                          seed: int = 42) -> DataFrame:
     """Continue training the stored model: usable stored vectors start warm, the rest seeded."""
     out_dir = scratch_path(spark, "factorize_warm")
@@ -237,10 +209,17 @@ def factorize_warm_start(spark: SparkSession, base_dir: str, k: int = 10, d: int
 
 def factorize_resume_after_stop(spark: SparkSession, base_dir: str, state_dir: str | None = None,
                                 schedule: str = "epoch", k: int = 4, d: int = 4, epochs: int = 3,
-                                beta: float = 0.8, lam: float = 0.1, seed: int = 42) -> DataFrame:
+                                beta: float = 1.2, lam: float = 0.1, seed: int = 42) -> DataFrame:
     """The event-table job saving every epoch under ``state_dir``; started again with the
-    same arguments it resumes after the last saved epoch."""
-    state_dir = state_dir or scratch_path(spark, "factorize_resumable")
+    same arguments, in this session or a later one, it resumes after the last saved epoch.
+
+    By default the folder lies in ``spark.checkpoint.dir`` and is named after the input
+    path and the parameters."""
+    if state_dir is None:
+        settings = repr((base_dir, schedule, k, d, epochs, beta, lam, seed))
+        name = f"resumable-{hashlib.sha256(settings.encode()).hexdigest()[:16]}"
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        state_dir = f"{shared.rstrip('/')}/tilefactor/{name}" if shared else scratch_path(spark, name)
     factorize_ratings(_samples(spark, base_dir), f"{state_dir}/model", k=k, d=d, epochs=epochs,
                       beta=beta, lam=lam, seed=seed, schedule=schedule,
                       state_dir=f"{state_dir}/epochs")
@@ -290,7 +269,7 @@ def holdout_error(split: DataFrame, k: int, d: int, epochs: int, beta: float, la
 
 
 def holdout_rmse(spark: SparkSession, base_dir: str, k: int = 4, d: int = 4, epochs: int = 2,
-                 beta: float = 0.8, lam: float = 0.1, seed: int = 42) -> DataFrame:
+                 beta: float = 1.2, lam: float = 0.1, seed: int = 42) -> DataFrame:
     """Root mean squared error on held-out ratings of a model trained on the rest."""
     split = split_ratings(read_table(spark, base_dir, "rating_events")).persist()
     res = holdout_error(split, k, d, epochs, beta, lam, seed)
@@ -300,7 +279,7 @@ def holdout_rmse(spark: SparkSession, base_dir: str, k: int = 4, d: int = 4, epo
 
 
 def hyperparameter_sweep(spark: SparkSession, base_dir: str, ks=(2, 4), lambdas=(0.01, 0.1, 1.0),
-                         d: int = 4, epochs: int = 2, beta: float = 0.8, seed: int = 42) -> DataFrame:
+                         d: int = 4, epochs: int = 2, beta: float = 1.2, seed: int = 42) -> DataFrame:
     """Held-out error for every (k, lambda) of the grid; the lowest rmse is marked best."""
     split = split_ratings(read_table(spark, base_dir, "rating_events")).persist()
     # every grid point trains on the same rows: index and place them once

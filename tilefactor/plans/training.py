@@ -150,6 +150,10 @@ def index_ratings(ratings: DataFrame):
 
 PLACEMENTS = ("cache", "table")
 
+# The factor table is checkpointed after this many strata, so a plan never holds more
+# steps than this, however finely the matrix is tiled.
+STRATA_PER_PLAN = 8
+
 
 def prepare_cells(ratings: DataFrame, users: DataFrame, titles: DataFrame, d: int,
                   m: int, n: int, placement: str = "cache") -> DataFrame:
@@ -221,6 +225,13 @@ def squared_loss(cells: DataFrame, factors: DataFrame, m: int, n: int,
     return cell_loss(cells, factors, m, n, duplicates)
 
 
+def _checksum(rows: DataFrame | None) -> str | None:
+    """Order-free digest of a table's rows, to tell whether start vectors have changed."""
+    if rows is None:
+        return None
+    return str(rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()[0])
+
+
 def _fingerprint(ratings_stats: dict, params: dict) -> str:
     return json.dumps({"input": ratings_stats, "params": params}, sort_keys=True)
 
@@ -238,7 +249,6 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
         loss_duplicates: str = "each", start_users: DataFrame | None = None,
         start_titles: DataFrame | None = None, state_dir: str | None = None,
         check_finite: bool = True, strata: list[int] | None = None,
-        epoch_budget: int | None = None,
         prepared: PreparedRatings | None = None, placement: str = "cache",
         on_epoch=None) -> FactorModel:
     """Learn user and title factors by DSGD.
@@ -253,12 +263,11 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
     continues after the last saved epoch. ``check_finite`` fails the run as soon as
     a factor becomes NaN or infinite; without it such values are returned as they
     are. ``strata`` restricts every epoch to the listed strata (a partial sweep).
-    ``epoch_budget`` stops after that many epochs in this call, for time-boxed runs
-    that a later call with the same ``state_dir`` continues. ``prepared`` reuses the
+    ``prepared`` reuses the
     indexes and placed ratings of ``prepare_ratings`` across several fits (a parameter
     sweep); ``ratings`` is then ignored. ``placement`` chooses how the ratings wait
     between steps (see ``prepare_cells``). ``on_epoch(epoch, loss)`` is called after
-    every finished epoch (loss is None unless tracked), and with epoch -1 once the
+    every finished and saved epoch (loss is None unless tracked), and with epoch -1 once the
     start vectors are scored, for progress reports.
     """
     check_parameters(k, d, epochs, beta, lam, schedule)
@@ -286,7 +295,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
             fingerprint = _fingerprint(
                 {"nnz": nnz, "checksum": stats["checksum"], "m": m, "n": n},
                 {"k": k, "d": d, "epochs": epochs, "beta": beta, "lam": lam, "seed": seed,
-                 "schedule": schedule, "warm": warm is not None})
+                 "schedule": schedule, "strata": strata,
+                 "start": [_checksum(start_users), _checksum(start_titles)]})
             progress = _read_progress(spark, state_dir)
             if progress:
                 if any(r["fingerprint"] != fingerprint for r in progress):
@@ -302,11 +312,11 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
                 on_epoch(-1, losses[-1][1])
 
         for epoch in range(first_epoch, epochs):
-            if epoch_budget is not None and epoch - first_epoch >= epoch_budget:
-                break
             rate = per_epoch_rate(epoch, beta) if schedule == "epoch" else None
             kernel = make_kernel(k, lam, rate, epoch, nnz, beta, check_finite)
-            for s in (range(d) if strata is None else strata):
+            for step, s in enumerate(range(d) if strata is None else strata):
+                if step and step % STRATA_PER_PLAN == 0:
+                    factors = factors.checkpoint(eager=True)
                 factors = sgd_stratum(cells, factors, d, s, kernel,
                                       placed=prepared.placement == "cache")
             if state_dir is None:
@@ -318,12 +328,12 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
             loss = squared_loss(cells, factors, m, n, loss_duplicates) if track_loss else None
             if track_loss:
                 losses.append((epoch, loss))
-            if on_epoch is not None:
-                on_epoch(epoch, loss)
             if state_dir is not None:
                 spark.createDataFrame([(epoch, fingerprint, loss)],
                                       "epoch int, fingerprint string, loss double") \
                     .write.mode("append").parquet(f"{state_dir}/progress")
+            if on_epoch is not None:
+                on_epoch(epoch, loss)
     finally:
         if own:
             cells.unpersist()

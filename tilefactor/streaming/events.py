@@ -23,11 +23,18 @@ CURRENT_COLUMNS = ["user_id", "title_id", "rating", "rated_at", "ingested_at", "
 def file_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files arriving in folder ``source`` as a stream.
 
-    ``source`` may end in a file pattern (``folder/*.parquet``,
-    ``folder/rating_events.parquet``); only matching files are read.
+    ``source`` may end in a file pattern (``folder/*.parquet``); only matching files are
+    read. It may also name one table (``folder/rating_events.parquet``), stored as a
+    single file or as a folder of part files.
     """
     folder, _, pattern = source.rstrip("/").rpartition("/")
-    if "*" not in pattern and not pattern.endswith(".parquet"):
+    if "*" not in pattern and pattern.endswith(".parquet"):
+        reader = spark.readStream.schema(spark.read.parquet(source).schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # Braces make the name a pattern, which matches a file as well as a folder.
+        return reader.parquet(f"{folder}/{{{pattern}}}")
+    if "*" not in pattern:
         folder, pattern = source.rstrip("/"), "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
