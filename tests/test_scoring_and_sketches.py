@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tilefactor.functions.vectors import dot
+from tilefactor.operators.indexing import lookup_join, table_bytes
 from tilefactor.operators.sketches import approx_neighbours, heavy_hitters
 from tilefactor.operators.topk import top_n
 from tilefactor.plans import sketch_queries
@@ -59,6 +61,26 @@ def test_similar_excludes_self_and_uses_cosine(spark):
     assert by_title[3][0] == 100
 
 
+def test_dot_products_agree_with_and_without_a_length(spark):
+    rows = [([0.1, -2.0, 3.5], [1e-3, 7.0, -0.0]), ([1.0, float("nan"), 0.0], [0.0, 1.0, 2.0]), (None, [1.0, 2.0, 3.0])]
+    df = spark.createDataFrame(rows, "a array<double>, b array<double>")
+    for r in df.select(dot(df.a, df.b).alias("loop"), dot(df.a, df.b, 3).alias("terms")).collect():
+        assert repr(r["loop"]) == repr(r["terms"])
+
+
+def test_only_small_tables_are_broadcast(spark):
+    big = spark.range(1000)
+    wide = spark.range(100).select("id", F.array_repeat(F.lit(1.0), 500).alias("vec"))
+    assert table_bytes(wide) == 100 * 8 * 502
+    plan = lambda: lookup_join(big, wide, "id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan()
+    spark.conf.set("tilefactor.broadcast.maxBytes", "400000")
+    try:
+        assert "strategy=broadcast" not in plan()
+    finally:
+        spark.conf.unset("tilefactor.broadcast.maxBytes")
+
+
 def test_heavy_hitters_bounds(spark):
     # made up for the test: a skewed id column with one id holding a third of the rows
     rng = np.random.default_rng(1)

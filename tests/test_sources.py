@@ -84,6 +84,25 @@ def test_text_folders_read_back_as_the_tables(spark):
     assert title_files.parse_title_files(files).count() == sum(len(rows) for _, _, rows, _ in FILES)
 
 
+def test_a_file_read_in_splits_keeps_its_line_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = {name: [f"{n},{n % 7},{n % 5}" if n % 10 else "" for n in range(1, size)]
+             for name, size in (("a.csv", 3000), ("b.csv", 40))}
+    for name, lines in texts.items():
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 5
+        rows = rating_lines.read_rating_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, lines in texts.items():
+        got = sorted((r["line_no"], r["line"]) for r in rows if r["file_name"].endswith(name))
+        assert got == list(enumerate(lines, 1))
+
+
 @pytest.mark.parametrize("indexed", [False, True])
 def test_dense_csv_round_trip(spark, indexed):
     vals = [(5, [1.0, float("nan"), 0.1]), (-2, [float("inf"), -0.0, 1e-300]), (9, None),

@@ -57,6 +57,33 @@ def test_current_ratings_merge_equals_batch_upsert(spark, arriving, data_dir):
     assert_same_rows(out.toPandas(), batch.toPandas())
 
 
+def test_a_replayed_batch_counts_once_and_merged_states_change_nothing(spark, arriving, data_dir):
+    work, _ = arriving
+    state = tempfile.mkdtemp(prefix="state-", dir=work)
+    inbox = tempfile.mkdtemp(prefix="inbox-", dir=work)
+    deliver(work, [f"part-{n}.parquet" for n in range(5)], inbox)
+    def run():
+        return streams.current_ratings_stream(spark, inbox, f"{state}/table", f"{state}/checkpoint",
+                                              merge_every=2, files_per_batch=1)
+    run()
+    assert sorted(os.listdir(f"{state}/table/merged")) == ["upto=1", "upto=3"]
+    for name in ("4", ".4.crc"):  # as if the run had stopped before it noted its last batch
+        os.remove(f"{state}/checkpoint/commits/{name}")
+    batch = event_reports.upsert_current_ratings(spark, f"{data_dir}/sf0.01")
+    assert_same_rows(run().toPandas(), batch.toPandas())
+
+
+def test_a_query_goes_on_in_its_folder(spark, arriving):
+    work, events = arriving
+    warehouse = tempfile.mkdtemp(prefix="tables-", dir=work)
+    state = tempfile.mkdtemp(prefix="state-", dir=work)
+    for part in (["part-0.parquet"], [f"part-{n}.parquet" for n in range(1, 5)]):
+        deliver(work, part, f"{warehouse}/rating_events.parquet")
+        out = queries.stream_ingest_events(spark, warehouse, work_dir=state)
+    expected = events.drop_duplicates()
+    assert_same_rows(out.toPandas()[list(expected.columns)], expected)
+
+
 def test_title_counts_resume(spark, arriving):
     work, events = arriving
     out = run_in_two_goes(work, lambda inbox, state: streams.title_counts(

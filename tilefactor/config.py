@@ -35,9 +35,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def broadcast_row_limit(spark: SparkSession) -> int:
-    """Largest row count of a lookup table that operators may broadcast."""
-    return int(spark.conf.get("tilefactor.broadcast.maxRows", "2000000"))
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    """Largest size, in bytes, of a lookup table that operators may broadcast."""
+    return int(spark.conf.get("tilefactor.broadcast.maxBytes", str(256 << 20)))
 
 
 def ship_by_value(module) -> None:

@@ -1,19 +1,30 @@
 """Column expressions over factor vectors stored as ``array<double>``.
 
-Everything here is a built-in Spark expression, so it runs inside whole-stage
-code generation; no Python is involved at execution time.
+Everything here is a built-in Spark expression; no Python is involved at execution
+time. Products of vectors of a known length also run inside generated code.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TWO_POW_32 = 4294967296.0
+# Longer vectors are summed in a loop: generated code must stay small.
+MOST_TERMS = 64
+
 
+def dot(a: Column, b: Column, k: int | None = None) -> Column:
+    """Inner product of two equally long vectors, summed left to right.
 
-def dot(a: Column, b: Column) -> Column:
-    """Inner product of two equally long vectors, summed left to right."""
+    With their length ``k`` the sum is written out term by term, which gives the same
+    result several times faster.
+    """
+    if k is not None and k <= MOST_TERMS:
+        return reduce(add, (F.get(a, F.lit(f)) * F.get(b, F.lit(f)) for f in range(k)), F.lit(0.0))
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilefactor.config import broadcast_row_limit
+from tilefactor.config import broadcast_byte_limit
 from tilefactor.operators.numbering import sequence_numbers
 
 
@@ -31,14 +31,24 @@ def index_ids(ratings: DataFrame, id_col: str, index_col: str,
     return numbered.select(*cols).checkpoint(eager=True)
 
 
+def table_bytes(table: DataFrame) -> int:
+    """Size of a table's values, counted over all rows: 8 bytes for each number, the length of each text."""
+    size = F.lit(8 * len(table.columns))
+    for name, kind in table.dtypes:
+        if kind.startswith("array"):
+            size = size + 8 * F.coalesce(F.greatest(F.size(name), F.lit(0)), F.lit(0))
+        elif kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(name), F.lit(0))
+    return int(table.agg(F.sum(size.cast("long"))).first()[0] or 0)
+
+
 def lookup_join(big: DataFrame, lookup: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is under the limit.
+    """Join a lookup table, broadcasting it only when its counted size is under the limit.
 
     Above the limit the join falls back to a shuffle join, where adaptive execution
     splits skewed partitions (a blockbuster title or a bot user).
     """
-    limit = broadcast_row_limit(big.sparkSession)
-    small = lookup.count() <= limit
+    small = table_bytes(lookup) <= broadcast_byte_limit(big.sparkSession)
     return big.join(F.broadcast(lookup) if small else lookup, on, how)
 
 

@@ -35,12 +35,15 @@ def _reduce(ids: np.ndarray, counts: np.ndarray, counters: int):
 
 
 def misra_gries_partition(counters: int):
-    """mapInArrow function: one summary ``(id, count)`` of at most ``counters`` ids per task."""
+    """mapInArrow function: one summary ``(id, count)`` of at most ``counters`` ids per task,
+    and the task's number of rows under the id null."""
 
     def summarize(batches):
         ids = np.zeros(0, np.int64)
         counts = np.zeros(0, np.int64)
+        rows = 0
         for batch in batches:
+            rows += batch.num_rows
             col = batch.column(0).drop_null().to_numpy(zero_copy_only=False)
             b_ids, b_counts = np.unique(col.astype(np.int64), return_counts=True)
             all_ids = np.concatenate([ids, b_ids])
@@ -48,7 +51,8 @@ def misra_gries_partition(counters: int):
             uniq, inv = np.unique(all_ids, return_inverse=True)
             summed = np.bincount(inv, weights=all_counts).astype(np.int64)
             ids, counts = _reduce(uniq, summed, counters)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts, pa.int64())],
+        yield pa.RecordBatch.from_arrays([pa.array([*ids.tolist(), None], pa.int64()),
+                                          pa.array([*counts.tolist(), rows], pa.int64())],
                                          names=["id", "count"])
 
     return summarize
@@ -61,11 +65,12 @@ def heavy_hitters(df: DataFrame, column: str, share: float, counters: int = 1000
     sees at most ``counters`` ids per task. With ``counters`` ≥ 1/(share margin),
     every id above ``share + margin`` is reported and none below ``share - margin``.
     """
-    spark = df.sparkSession
     summaries = df.select(F.col(column).cast("long")).mapInArrow(
         misra_gries_partition(counters), "id bigint, count bigint")
-    merged = summaries.groupBy("id").agg(F.sum("count").alias("count"))
-    total = df.count()
+    # checkpointed, so the rows are read only once
+    summed = summaries.groupBy("id").agg(F.sum("count").alias("count")).checkpoint()
+    total = summed.where("id is null").select(F.sum("count")).first()[0] or 0
+    merged = summed.where("id is not null")
     # Cut the merged summary back to ``counters`` ids: the (counters+1)-th largest count is
     # found by a bounded top-k (each task keeps counters+1 rows), never by a global sort.
     top = merged.orderBy(F.desc("count")).limit(counters + 1).collect()

@@ -86,29 +86,27 @@ def validate_rating_events(spark: SparkSession, base_dir: str, out_dir: str | No
                               f"{out_dir}/clean").select(*EVENT_COLUMNS, "reason")
 
 
+CURRENT_COLUMNS = ["user_id", "title_id", "rating", "rated_at", "ingested_at", "n_events"]
+
+
+def newest_ratings(rows: DataFrame) -> DataFrame:
+    """The winner of each (user, title) pair among rows of a current-ratings table, with
+    their ``n_events`` added up. Applying it to parts first, in any split, changes nothing."""
+    return rows.groupBy("user_id", "title_id").agg(
+        F.max(F.struct("rated_at", "ingested_at", "rating")).alias("win"),
+        F.sum("n_events").cast("long").alias("n_events")).select(
+        "user_id", "title_id", "win.rating", "win.rated_at", "win.ingested_at", "n_events")
+
+
 def merge_current_ratings(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge a batch of events into a current-ratings table.
 
-    Stored rows compete with the batch's winners by the same ordering, so a late
+    Stored rows compete with the batch's events by the same ordering, so a late
     event with an older rated_at never replaces a newer stored rating, and
-    n_events adds up. Merging is associative and idempotent on the winner.
+    n_events adds up.
     """
-    cols = ["user_id", "title_id", "rating", "rated_at", "ingested_at", "n_events"]
-    fresh = batch.groupBy("user_id", "title_id").agg(
-        F.max(F.struct("rated_at", "ingested_at", "rating")).alias("win"),
-        F.count(F.lit(1)).alias("n_events")).select(
-        "user_id", "title_id", F.col("win.rating").alias("rating"),
-        F.col("win.rated_at").alias("rated_at"), F.col("win.ingested_at").alias("ingested_at"),
-        "n_events")
-    if stored is None:
-        return fresh.select(*cols)
-    both = stored.select(*cols).unionByName(fresh.select(*cols))
-    return both.groupBy("user_id", "title_id").agg(
-        F.max(F.struct("rated_at", "ingested_at", "rating")).alias("win"),
-        F.sum("n_events").alias("n_events")).select(
-        "user_id", "title_id", F.col("win.rating").alias("rating"),
-        F.col("win.rated_at").alias("rated_at"), F.col("win.ingested_at").alias("ingested_at"),
-        F.col("n_events").cast("long").alias("n_events"))
+    rows = batch.withColumn("n_events", F.lit(1).cast("long")).select(*CURRENT_COLUMNS)
+    return newest_ratings(rows if stored is None else stored.select(*CURRENT_COLUMNS).unionByName(rows))
 
 
 def merge_into_table(spark: SparkSession, events: DataFrame, table_path: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tilefactor.plans.ingest import quarantine_table
 from tilefactor.plans.training import FactorModel, PreparedRatings, fit, prepare_ratings
 from tilefactor.sinks.csv_matrix import write_title_factors_csv, write_user_factors_csv
 from tilefactor.sinks.loss_log import write_loss_log
-from tilefactor.sources.ratings import read_ratings
+from tilefactor.sources.ratings import detect_format, read_ratings
 from tilefactor.sources import rating_lines as csv_lines
 from tilefactor.sources import title_files as archive
 from tilefactor.sources.tables import rating_samples, read_table
@@ -144,24 +144,16 @@ def factorize_files(files: DataFrame, out_dir: str, **params) -> FactorModel:
     return factorize_ratings(ratings, out_dir, **params)
 
 
-def factorize_csv_per_update(spark: SparkSession, base_dir: str, k: int = 4, d: int = 3,
-                             epochs: int = 2, beta: float = 0.6, lam: float = 0.1,
-                             seed: int = 42) -> DataFrame:
-    """Whole job from the CSV export lines with the per-update learning rate."""
-    out_dir = scratch_path(spark, "factorize_csv")
-    factorize_lines(read_table(spark, base_dir, "rating_lines"), out_dir, k=k, d=d, epochs=epochs,
-                    beta=beta, lam=lam, seed=seed, schedule="update")
-    return saved_vectors(spark, out_dir)
+def factorize_text(spark: SparkSession, input_path: str, out_dir: str, format: str = "auto",
+                   **params) -> FactorModel:
+    """Whole job from text files (CSV exports or a per-title folder) that may hold bad input.
 
-
-def factorize_files_per_epoch(spark: SparkSession, base_dir: str, k: int = 4, d: int = 3,
-                              epochs: int = 2, beta: float = 1.2, lam: float = 0.1,
-                              seed: int = 42) -> DataFrame:
-    """Whole job from the per-title archive files with one learning rate per epoch."""
-    out_dir = scratch_path(spark, "factorize_files")
-    factorize_files(read_table(spark, base_dir, "title_files"), out_dir, k=k, d=d, epochs=epochs,
-                    beta=beta, lam=lam, seed=seed, schedule="epoch")
-    return saved_vectors(spark, out_dir)
+    Invalid lines or files are set aside under ``<out_dir>/quarantine`` with their origin and
+    reason; the rest train the model, stored with its index tables under ``out_dir``.
+    """
+    if (detect_format(input_path) if format == "auto" else format) == "csv":
+        return factorize_lines(csv_lines.read_rating_lines(spark, input_path), out_dir, **params)
+    return factorize_files(archive.read_title_folder(spark, input_path), out_dir, **params)
 
 
 def factorize_events(spark: SparkSession, base_dir: str, schedule: str = "epoch", k: int = 4,
@@ -262,7 +254,7 @@ def holdout_error(split: DataFrame, k: int, d: int, epochs: int, beta: float, la
     t = model.title_vectors().select("title_id", F.col("vec").alias("h"))
     scored = lookup_join(lookup_join(test, t, "title_id", "left"), u, "user_id", "left")
     ok = F.col("w").isNotNull() & F.col("h").isNotNull()
-    resid = F.col("rating") - dot(F.col("w"), F.col("h"))
+    resid = F.col("rating") - dot(F.col("w"), F.col("h"), k)
     row = scored.agg(F.count(F.lit(1)).alias("n_test"), F.count(F.when(ok, 1)).alias("n_scored"),
                      F.sqrt(F.avg(F.when(ok, resid * resid))).alias("rmse")).first()
     return row.asDict()
@@ -320,7 +312,7 @@ def planted_samples(events: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     u = users.select("user_id", seeded_vector(seed, "W", F.col("i"), k).alias("w"))
     t = titles.select("title_id", seeded_vector(seed, "H", F.col("j"), k).alias("h"))
     planted = lookup_join(lookup_join(cells, u, "user_id"), t, "title_id")
-    return planted.select("user_id", "title_id", dot(F.col("w"), F.col("h")).alias("rating"))
+    return planted.select("user_id", "title_id", dot(F.col("w"), F.col("h"), k).alias("rating"))
 
 
 def planted_lowrank_recovery(spark: SparkSession, base_dir: str, k: int = 3, d: int = 4,

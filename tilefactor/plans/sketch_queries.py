@@ -10,17 +10,19 @@ from tilefactor.operators.sketches import approx_neighbours, heavy_hitters
 from tilefactor.plans.stored_model import MODEL_K, stored_title_vectors
 from tilefactor.sources.tables import read_table
 
-# HyperLogLog++ relative standard deviation; 1% keeps the error far inside 5%.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of a sketch's slots; 14 keeps the relative standard deviation under 1%.
+DISTINCT_SLOTS = 14
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 
 
 def approx_distinct_users_per_title(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct users per title from a mergeable HyperLogLog++ sketch per title."""
+    """Estimated distinct users per title from a mergeable HyperLogLog sketch per title.
+
+    A sketch lists its users while they are few, so unpopular titles take little memory."""
     events = read_table(spark, base_dir, "rating_events")
     return events.groupBy("title_id").agg(
-        F.approx_count_distinct("user_id", rsd=DISTINCT_RSD).cast("double").alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", DISTINCT_SLOTS)).cast("double").alias("approx_users"))
 
 
 def approx_rating_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

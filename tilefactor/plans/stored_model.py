@@ -82,31 +82,31 @@ def _model(spark: SparkSession, base_dir: str):
 def predict_observed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prediction and residual for every rating row the stored model can score."""
     events = read_table(spark, base_dir, "rating_events").select("user_id", "title_id", "rating")
-    return scoring.predict_observed(events, *_model(spark, base_dir))
+    return scoring.predict_observed(events, *_model(spark, base_dir), k=MODEL_K)
 
 
 def squared_loss_each(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of squared residuals, one term per rating row, with rows scored and skipped."""
     events = read_table(spark, base_dir, "rating_events").select("user_id", "title_id", "rating")
-    return scoring.squared_loss_each(events, *_model(spark, base_dir))
+    return scoring.squared_loss_each(events, *_model(spark, base_dir), k=MODEL_K)
 
 
 def squared_loss_summed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loss with repeated ratings of a cell summed first, the term counted per occurrence."""
     events = read_table(spark, base_dir, "rating_events").select("user_id", "title_id", "rating")
-    return scoring.squared_loss_summed(events, *_model(spark, base_dir))
+    return scoring.squared_loss_summed(events, *_model(spark, base_dir), k=MODEL_K)
 
 
 def loss_by_title(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-title reconstruction error of the stored model."""
     events = read_table(spark, base_dir, "rating_events").select("user_id", "title_id", "rating")
-    return scoring.loss_by(events, *_model(spark, base_dir), "title_id")
+    return scoring.loss_by(events, *_model(spark, base_dir), "title_id", k=MODEL_K)
 
 
 def loss_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user reconstruction error of the stored model."""
     events = read_table(spark, base_dir, "rating_events").select("user_id", "title_id", "rating")
-    return scoring.loss_by(events, *_model(spark, base_dir), "user_id")
+    return scoring.loss_by(events, *_model(spark, base_dir), "user_id", k=MODEL_K)
 
 
 def factor_health_check(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
@@ -143,14 +143,14 @@ def export_title_factors_csv(spark: SparkSession, base_dir: str, out_path: str |
 def score_request_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every scoring request answered with a prediction or the reason it has none."""
     requests = read_table(spark, base_dir, "score_requests")
-    return scoring.score_requests(requests, *_model(spark, base_dir)).select(
+    return scoring.score_requests(requests, *_model(spark, base_dir), k=MODEL_K).select(
         "request_id", "user_id", "title_id", "prediction", "status")
 
 
 def cold_start_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per request day: requests scored and failed for a new user, title or both."""
     requests = read_table(spark, base_dir, "score_requests")
-    answered = scoring.score_requests(requests, *_model(spark, base_dir))
+    answered = scoring.score_requests(requests, *_model(spark, base_dir), k=MODEL_K)
     status = F.col("status")
     return answered.groupBy(utc_date(F.col("requested_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_requests"),

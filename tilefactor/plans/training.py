@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilefactor.config import broadcast_row_limit, scratch_path
+from tilefactor.config import broadcast_byte_limit, scratch_path
 from tilefactor.functions.vectors import seeded_vector
 from tilefactor.operators.numbering import sequence_numbers
 from tilefactor.operators.sgd import TITLE, USER, make_kernel, sgd_stratum
@@ -170,7 +170,7 @@ def prepare_cells(ratings: DataFrame, users: DataFrame, titles: DataFrame, d: in
     if placement not in PLACEMENTS:
         raise ValueError(f"placement must be one of {PLACEMENTS}")
     spark = ratings.sparkSession
-    limit = broadcast_row_limit(spark)
+    limit = broadcast_byte_limit(spark) // 16
     u = users.select("user_id", "i")
     t = titles.select("title_id", "j")
     cells = ratings.join(F.broadcast(u) if m <= limit else u, "user_id") \
@@ -219,10 +219,10 @@ def prepare_ratings(ratings: DataFrame, d: int, placement: str = "cache") -> Pre
 
 
 def squared_loss(cells: DataFrame, factors: DataFrame, m: int, n: int,
-                 duplicates: str = "each") -> float:
+                 duplicates: str = "each", k: int | None = None) -> float:
     """Sum of (rating - w_i . h_j)^2 over ``cells``; see ``tilefactor.operators.scoring``."""
     from tilefactor.operators.scoring import cell_loss
-    return cell_loss(cells, factors, m, n, duplicates)
+    return cell_loss(cells, factors, m, n, duplicates, k)
 
 
 def _checksum(rows: DataFrame | None) -> str | None:
@@ -307,7 +307,7 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
                 first_epoch = last + 1
 
         if track_loss and first_epoch == 0:
-            losses.append((-1, squared_loss(cells, factors, m, n, loss_duplicates)))
+            losses.append((-1, squared_loss(cells, factors, m, n, loss_duplicates, k)))
             if on_epoch is not None:
                 on_epoch(-1, losses[-1][1])
 
@@ -325,7 +325,7 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
                 path = f"{state_dir}/epoch-{epoch:05d}"
                 factors.write.mode("overwrite").parquet(path)
                 factors = spark.read.parquet(path)
-            loss = squared_loss(cells, factors, m, n, loss_duplicates) if track_loss else None
+            loss = squared_loss(cells, factors, m, n, loss_duplicates, k) if track_loss else None
             if track_loss:
                 losses.append((epoch, loss))
             if state_dir is not None:

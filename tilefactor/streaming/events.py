@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from tilefactor.functions.time import utc_date
 from tilefactor.operators import scoring
-from tilefactor.plans.event_reports import EVENT_COLUMNS, merge_current_ratings
-
-CURRENT_COLUMNS = ["user_id", "title_id", "rating", "rated_at", "ingested_at", "n_events"]
+from tilefactor.plans.event_reports import (CURRENT_COLUMNS, EVENT_COLUMNS, merge_current_ratings,
+                                            newest_ratings)
 
 
 def file_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -141,67 +140,42 @@ def daily_title_counts(spark: SparkSession, source: str, table: str, checkpoint:
 
 # Current ratings merged batch by batch -------------------------------------------------------
 
-def _latest_versions(spark: SparkSession, table: str) -> dict[int, int]:
-    """Bucket -> batch id of its newest version, from the table's small commit log."""
-    log = _read_or_none(spark, f"{table}/_commits")
-    if log is None:
-        return {}
-    return {r["bucket"]: r["batch"] for r in log.groupBy("bucket").agg(
-        F.max("batch_id").alias("batch")).collect()}
-
-
 def read_current_ratings(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest version of every bucket of a current-ratings table (partition-pruned)."""
-    latest = _latest_versions(spark, table)
-    if not latest:
+    """The current ratings: the last merged state and the batches after it, merged on read."""
+    batches = _read_or_none(spark, f"{table}/batches")
+    if batches is None:
         return None
-    keep = F.lit(False)
-    for bucket, batch in latest.items():
-        keep = keep | ((F.col("bucket") == bucket) & (F.col("batch") == batch))
-    return spark.read.parquet(f"{table}/data").where(keep)
+    merged = _read_or_none(spark, f"{table}/merged")
+    if merged is not None:
+        # a merged state is complete once the batch after it has been written
+        last = batches.agg(F.max("batch")).first()[0]
+        upto = merged.where(F.col("upto") < F.lit(last)).agg(F.max("upto")).first()[0]
+        if upto is not None:
+            batches = (merged.where(F.col("upto") == upto).select(*CURRENT_COLUMNS)
+                       .unionByName(batches.where(F.col("batch") > upto).select(*CURRENT_COLUMNS)))
+    return newest_ratings(batches)
 
 
 def current_ratings_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           buckets: int = 64, files_per_batch: int | None = None) -> DataFrame:
-    """Merge every arriving batch into the current-ratings table.
-
-    The table is split into ``buckets`` by a hash of (user, title); a batch rewrites
-    only the buckets it touches, each as a new version ``bucket=<b>/batch=<id>``
-    (dynamic partition overwrite, so a replayed batch rewrites the same version),
-    and then records the versions in a commit log. A batch already in the log is
-    skipped, so n_events is never counted twice after a restart.
+                           merge_every: int = 50, files_per_batch: int | None = None) -> DataFrame:
+    """Keep a current-ratings table up to date with every arriving batch.
+
+    A batch only appends its own winners, as ``batches/batch=<id>``; a replayed batch
+    replaces that folder, so n_events is never counted twice after a restart. Reading
+    merges the batches. Every ``merge_every`` batches the state so far is stored under
+    ``merged/upto=<id>``, which keeps reading cheap. Earlier states stay on disk.
     """
     events = event_stream(spark, source, files_per_batch).select(*EVENT_COLUMNS)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        log = _read_or_none(spark, f"{table}/_commits")
-        if log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count():
-            return
-        keyed = batch.withColumn("bucket", F.pmod(F.xxhash64("user_id", "title_id"),
-                                                  F.lit(buckets)).cast("int"))
-        # at most ``buckets`` values reach the driver
-        touched = [r["bucket"] for r in keyed.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        latest = _latest_versions(spark, table)
-        stored = None
-        keep = F.lit(False)
-        for bucket in touched:
-            if bucket in latest:
-                keep = keep | ((F.col("bucket") == bucket) & (F.col("batch") == latest[bucket]))
-        if any(b in latest for b in touched):
-            stored = spark.read.parquet(f"{table}/data").where(keep).select(*CURRENT_COLUMNS)
-        merged = merge_current_ratings(stored, keyed.drop("bucket"))
-        (merged.withColumn("bucket", F.pmod(F.xxhash64("user_id", "title_id"),
-                                            F.lit(buckets)).cast("int"))
-         .withColumn("batch", F.lit(batch_id).cast("long"))
-         .repartition("bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "batch").parquet(f"{table}/data"))
-        spark.createDataFrame([(batch_id, b) for b in touched], "batch_id long, bucket int") \
-            .write.mode("append").parquet(f"{table}/_commits")
-
-    run_until_caught_up(events.writeStream.foreachBatch(merge)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % merge_every == 0:
+            batches = _read_or_none(spark, f"{table}/batches")
+            if batches is not None and batches.where(F.col("batch") >= batch_id).isEmpty():
+                read_current_ratings(spark, table).write.mode("overwrite").parquet(
+                    f"{table}/merged/upto={batch_id - 1}")
+        merge_current_ratings(None, batch).write.mode("overwrite").parquet(f"{table}/batches/batch={batch_id}")
+
+    run_until_caught_up(events.writeStream.foreachBatch(append)
                         .option("checkpointLocation", checkpoint))
     current = read_current_ratings(spark, table)
     if current is None:
@@ -214,11 +188,11 @@ def current_ratings_stream(spark: SparkSession, source: str, table: str, checkpo
 
 def score_request_stream(spark: SparkSession, source: str, user_vecs: DataFrame,
                          title_vecs: DataFrame, table: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> DataFrame:
-    """Answer each arriving request once with the fixed model; answers go to an
-    exactly-once file sink."""
+                         files_per_batch: int | None = None, k: int | None = None) -> DataFrame:
+    """Answer each arriving request once with the fixed model, whose vectors have length
+    ``k``; answers go to an exactly-once file sink."""
     requests = file_stream(spark, source, files_per_batch)
-    answered = scoring.score_requests(requests, user_vecs, title_vecs).select(
+    answered = scoring.score_requests(requests, user_vecs, title_vecs, k).select(
         "request_id", "user_id", "title_id", "prediction", "status")
     run_until_caught_up(answered.writeStream.format("parquet").option("path", table)
                         .option("checkpointLocation", checkpoint).outputMode("append"))
