@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from tests.llm.test_contamination import words_of
 from tilefactor.llm.graph import connected_components
-from tilefactor.llm.near_duplicates import bag_minhash, group_near_duplicates, multisets
+from tilefactor.llm.near_duplicates import bag_minhash, group_near_duplicates, multisets, outside_links
 
 
 def shingles(text):
@@ -76,3 +76,16 @@ def test_components_of_long_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(100, 160)] + [(5, k) for k in range(200, 400)] + [(1, 1), (7, 5), (7, 5)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {k: 100 for k in range(100, 161)} | {k: 5 for k in [5, 7, *range(200, 400)]}
+
+
+def test_links_between_groups_leave_out_those_within_one():
+    rng = np.random.default_rng(2)
+    signatures = np.tile(rng.integers(0, 256, 96, dtype=np.uint8), (6, 1))
+    for k in range(6):
+        signatures[k, :6 * k] = k  # the first text differs most from the last
+    groups = np.array([1, 1, 1, 2, 2, 3])
+    apart = {(a, b) for a in range(6) for b in range(a, 6) if groups[a] != groups[b]}
+    agree = lambda pair: (signatures[pair[0]] == signatures[pair[1]]).mean()
+    assert set(outside_links(signatures, groups, 0.7, 6)) == {p for p in apart if agree(p) >= 0.7}
+    closest = outside_links(signatures, groups, 0.5, 1)
+    assert (2, 3) in closest and (3, 5) not in closest and set(closest) <= apart

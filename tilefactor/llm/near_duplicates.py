@@ -26,6 +26,8 @@ SIZE = BAND * BANDS
 CROWD = 1024
 #: estimates this far below the wanted similarity are still verified (4 standard deviations)
 SLACK = 0.16
+#: links that a text may add to other groups in one further search; each search allows four times more
+PARTNERS = 8
 NEVER = np.iinfo(np.uint64).max
 
 
@@ -132,31 +134,68 @@ def likely_links(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
     return sorted(links)
 
 
-def _link(least: float):
-    """Task that compares neighbours in sorted rows of (band, node, signature)."""
-    def flush(nodes: list[int], signatures: list[bytes]) -> pa.RecordBatch:
-        pairs = likely_links(np.frombuffer(b"".join(signatures), np.uint8).reshape(len(nodes), -1), least)
+def outside_links(signatures: np.ndarray, groups: np.ndarray, least: float, most: int) -> list[tuple[int, int]]:
+    """Each text's closest `most` texts of other groups, from an estimate of `least` on."""
+    n = len(signatures)
+    same = np.zeros((n, n), np.uint8)
+    for column in np.ascontiguousarray(signatures.T):
+        same += column[:, None] == column[None, :]
+    same[groups[:, None] == groups[None, :]] = 0
+    if n > most:
+        far = np.argpartition(same, n - most, 1)[:, :n - most]
+        np.put_along_axis(same, far, 0, 1)
+    left, right = np.nonzero(same >= max(1, least * signatures.shape[1]))
+    return sorted(set(zip(np.minimum(left, right).tolist(), np.maximum(left, right).tolist(), strict=True)))
+
+
+def _link(least: float, most: int | None = None):
+    """Task that compares neighbours in sorted rows of (band, node, signature, label).
+
+    Without `most` it looks for the links that hold groups together, with it for links
+    between texts of different labels.
+    """
+    def flush(nodes: list[int], signatures: list[bytes], labels: list[int]) -> pa.RecordBatch:
+        values = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(nodes), -1)
+        if most is None:
+            pairs = likely_links(values, least)
+        else:
+            pairs = outside_links(values, np.array(labels), least, most) if len(set(labels)) > 1 else []
         return pa.RecordBatch.from_arrays(
             [pa.array([f(nodes[a], nodes[b]) for a, b in pairs], pa.int64()) for f in (min, max)], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band, nodes, signatures, new = None, [], [], 0
+        band, crowd, new = None, ([], [], []), 0
         for batch in batches:
-            for key, node, signature in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if key != band or len(nodes) == CROWD:
-                    if new and len(nodes) > 1:
-                        yield flush(nodes, signatures)
+            for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if key != band or len(crowd[0]) == CROWD:
+                    if new and len(crowd[0]) > 1:
+                        yield flush(*crowd)
                     # a crowd larger than one matrix is compared in windows that overlap by half
-                    half = CROWD // 2 if key == band else len(nodes)
-                    band, nodes, signatures, new = key, nodes[half:], signatures[half:], 0
-                nodes.append(node)
-                signatures.append(signature)
+                    half = CROWD // 2 if key == band else len(crowd[0])
+                    band, crowd, new = key, tuple(values[half:] for values in crowd), 0
+                for values, value in zip(crowd, row, strict=True):
+                    values.append(value)
                 new += 1
-        if new and len(nodes) > 1:
-            yield flush(nodes, signatures)
+        if new and len(crowd[0]) > 1:
+            yield flush(*crowd)
     return run
 
 
+def _candidates(placed: DataFrame, nodes: DataFrame, search: int, task) -> DataFrame:
+    """Pairs (a, b) that `task` finds among rows of node, number, band and label, sorted by band and signature.
+
+    The signature is read from another place in each band and in each further search, so
+    texts of a large crowd get other neighbours each time.
+    """
+    start = f"{BAND} * ((number + {7 * search}) % {BANDS})"
+    turned = F.expr(f"concat(substring(signature, {start} + 1), substring(signature, 1, {start}))")
+    return (placed.join(nodes.select("node", "signature"), "node")
+            .select("band", "node", "signature", "label", turned.alias("turned"))
+            .repartitionByRange(shuffle_partitions(nodes.sparkSession), "band", "turned", "node")
+            .sortWithinPartitions("band", "turned", "node").drop("turned")
+            .mapInArrow(task, "a long, b long").distinct())
+
+
 def _verify(least: float):
     """Task that keeps pairs whose texts' shingle multisets overlap enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +220,8 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     Bands of equal signature values bring nodes together. Rows are range-partitioned by
     band and signature, so a crowded band spreads over tasks that compare neighbours; each
     crowd gives a few links for each text, never all pairs. Exact overlap decides on each
-    link, and links are joined to groups in Spark.
+    link, and links are joined to groups in Spark. Further searches then look only at bands
+    that still hold several groups, for links between those, until one finds none.
 
     Returns a row per input row: doc_id, group_id (the smallest doc_id of the group),
     copy_of (the smallest doc_id with the same words), group_size, row (xxhash64 of doc_id
@@ -201,12 +241,8 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
 
     placed = nodes.select("node", F.posexplode("bands").alias("number", "band"))
     crowded = placed.groupBy("band").count().where("count > 1").select("band")
-    turned = F.expr(f"concat(substring(signature, {BAND} * number + 1), substring(signature, 1, {BAND} * number))")
-    links = (placed.join(crowded, "band").join(nodes.select("node", "signature"), "node")
-             .select("band", "node", "signature", turned.alias("turned"))
-             .repartitionByRange(shuffle_partitions(spark), "band", "turned", "node")
-             .sortWithinPartitions("band", "turned", "node").drop("turned")
-             .mapInArrow(_link(similarity - SLACK), "a long, b long").distinct().checkpoint())
+    placed = placed.join(crowded, "band")
+    links = _candidates(placed.withColumn("label", F.col("node")), nodes, 0, _link(similarity - SLACK)).checkpoint()
 
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = nodes.join(ends, "node").select("node", "row")
@@ -214,9 +250,26 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     (texts.select("row", "text").join(wanted, "row").groupBy("node").agg(F.first("text").alias("text"))
      .write.parquet(path))
     stored = spark.read.schema("node long, text string").parquet(path)
-    pairs = (links.join(stored.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-             .join(stored.select(F.col("node").alias("b"), F.col("text").alias("right")), "b"))
-    groups = connected_components(pairs.mapInArrow(_verify(similarity), "a long, b long"))
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(stored.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+                .join(stored.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+                .mapInArrow(_verify(similarity), "a long, b long").checkpoint())
+
+    found, search = similar(links), 0
+    groups = connected_components(found)
+    while True:
+        search += 1
+        labelled = placed.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        fresh = _candidates(labelled.join(mixed.select("band"), "band"), nodes, search,
+                            _link(similarity - SLACK, PARTNERS * 4 ** (search - 1)))
+        fresh = fresh.join(links, ["a", "b"], "left_anti").checkpoint()
+        new = similar(fresh)
+        if new.isEmpty():
+            break
+        links, found = links.union(fresh), found.union(new)
+        groups = connected_components(found)
 
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
     copies = (sketches.groupBy("node").agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
