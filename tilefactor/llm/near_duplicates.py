@@ -26,8 +26,8 @@ SIZE = BAND * BANDS
 CROWD = 1024
 #: estimates this far below the wanted similarity are still verified (4 standard deviations)
 SLACK = 0.16
-#: links that a text may add to other groups in one further search; each search allows four times more
-PARTNERS = 8
+#: links that a text may add to other groups in one band of a further search; each search allows twice as many
+PARTNERS = 2
 NEVER = np.iinfo(np.uint64).max
 
 
@@ -263,7 +263,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
         labelled = placed.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
         mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         fresh = _candidates(labelled.join(mixed.select("band"), "band"), nodes, search,
-                            _link(similarity - SLACK, PARTNERS * 4 ** (search - 1)))
+                            _link(similarity - SLACK, PARTNERS * 2 ** (search - 1)))
         fresh = fresh.join(links, ["a", "b"], "left_anti").checkpoint()
         new = similar(fresh)
         if new.isEmpty():
