@@ -58,6 +58,20 @@ def test_groups_match_all_pairs(spark):
     assert found(spark, rows) == plain(rows)
 
 
+def template_pages(pages, pairs):
+    """Pages of 84 common and 11 own words, any two 0.78 similar; the first ones pair up by 3 more common words (0.84)."""
+    common = " ".join(f"c{k}" for k in range(84))
+    own = [[f"p{page}w{k}" for k in range(11)] for page in range(pages)]
+    for page in range(1, 2 * pairs, 2):
+        own[page][:3] = own[page - 1][:3]
+    return [(page, f"{common} {' '.join(words)}") for page, words in enumerate(own)]
+
+
+def test_similar_pages_among_many_that_almost_are(spark):
+    rows = template_pages(300, 40)
+    assert found(spark, rows) == plain(rows)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "!!"), (None, "one two"), (4, "One, two."), (5, "one two three"), (5, "one two three"),
             (6, "again and again " * 20_000), (7, "again and again " * 20_001), (None, "alone in here"), (8, "a " * 300), (9, "a " * 200)]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilefactor.config import scratch_path, shuffle_partitions
@@ -22,11 +24,16 @@ SIMILARITY = 0.8
 BAND = 4
 BANDS = 24
 SIZE = BAND * BANDS
-#: signatures that are compared with one another at a time
-CROWD = 1024
+#: a band shared by more texts makes them one family, without a look at their signatures
+CROWD = 512
+#: texts and bytes of a block; two blocks are compared at a time. A family has up to 32
+#: blocks of BLOCK texts, a larger one has larger blocks, of LARGEST texts at most
+BLOCK = 256
+LARGEST = 4096
+BLOCK_BYTES = 8 << 20
 #: estimates this far below the wanted similarity are still verified (4 standard deviations)
 SLACK = 0.16
-#: links that a text may add to other groups in one band of a further search; each search allows twice as many
+#: partners that a text is verified with at first; each further turn allows twice as many
 PARTNERS = 2
 NEVER = np.iinfo(np.uint64).max
 
@@ -107,40 +114,40 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "row", "node", "signature", "bands"])
 
 
-def likely_links(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Pairs to verify: the strongest tree over all estimates of `least` or more, and each text's best two.
-
-    They keep together what all similar pairs would, with at most three links for each text.
-    """
-    n = len(signatures)
-    same = np.zeros((n, n), np.uint8)
+def agreement(signatures: np.ndarray) -> np.ndarray:
+    """In how many places each two signatures agree."""
+    same = np.zeros((len(signatures), len(signatures)), np.uint8)
     for column in np.ascontiguousarray(signatures.T):
         same += column[:, None] == column[None, :]
-    np.fill_diagonal(same, 0)
-    floor = least * signatures.shape[1]
-    links = set()
-    for rank in range(2):
-        best = same.argmax(1) if not rank else np.argpartition(same, -2, 1)[:, -2] if n > 2 else same.argmax(1)
-        links.update((min(a, b), max(a, b)) for a, b in enumerate(best.tolist()) if same[a, b] >= floor)
+    return same
+
+
+def likely_links(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """The strongest tree over all estimates of `least` or more: it joins what all such pairs would."""
+    n = len(signatures)
+    same = agreement(signatures)
+    floor = max(least * signatures.shape[1], 1)
+    links = []
     done = np.zeros(n, bool)
     reach, parent = np.zeros(n, np.int64), np.zeros(n, np.int64)
     for _ in range(n):
         node = int(np.where(done, -1, reach).argmax())
-        if reach[node] >= max(floor, 1):
-            links.add((min(node, int(parent[node])), max(node, int(parent[node]))))
+        if reach[node] >= floor:
+            links.append((int(parent[node]), node))
         done[node] = True
-        closer = same[node] > reach
+        closer = ~done & (same[node] > reach)
         reach[closer], parent[closer] = same[node][closer], node
-    return sorted(links)
+    return links
 
 
-def outside_links(signatures: np.ndarray, groups: np.ndarray, least: float, most: int) -> list[tuple[int, int]]:
-    """Each text's closest `most` texts of other groups, from an estimate of `least` on."""
+def outside_links(signatures: np.ndarray, groups: np.ndarray, least: float, most: int,
+                  tried: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Each text's closest `most` texts of other groups, from an estimate of `least` on, without `tried` pairs."""
     n = len(signatures)
-    same = np.zeros((n, n), np.uint8)
-    for column in np.ascontiguousarray(signatures.T):
-        same += column[:, None] == column[None, :]
+    same = agreement(signatures)
     same[groups[:, None] == groups[None, :]] = 0
+    if tried is not None:
+        same[tried] = 0
     if n > most:
         far = np.argpartition(same, n - most, 1)[:, :n - most]
         np.put_along_axis(same, far, 0, 1)
@@ -148,66 +155,119 @@ def outside_links(signatures: np.ndarray, groups: np.ndarray, least: float, most
     return sorted(set(zip(np.minimum(left, right).tolist(), np.maximum(left, right).tolist(), strict=True)))
 
 
-def _link(least: float, most: int | None = None):
-    """Task that compares neighbours in sorted rows of (band, node, signature, label).
+def _families(least: float):
+    """Task that links likely pairs of each band, from rows of (band, node, signature) sorted by band."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, crowd in groupby(rows, itemgetter(0)):
+            _, nodes, signatures = zip(*crowd, strict=True)
+            links = likely_links(np.frombuffer(b"".join(signatures), np.uint8).reshape(len(nodes), -1), least)
+            yield pa.RecordBatch.from_arrays([pa.array([nodes[pair[k]] for pair in links], pa.int64()) for k in (0, 1)],
+                                             names=["a", "b"])
+    return run
+
+
+class Overlaps:
+    """Exact weighted Jaccard similarity between any two of some texts."""
 
-    Without `most` it looks for the links that hold groups together, with it for links
-    between texts of different labels.
+    def __init__(self, texts: list[str]):
+        batch, keys, counts, sizes = pa.record_batch({"text": pa.array(texts, pa.large_string())}), [], [], []
+        for part in slices(batch, "text"):
+            found, times, _ = multisets(part.column("text"))
+            keys.append(found & U64((1 << 48) - 1))
+            counts.append(times)
+            sizes.append(np.bincount((found >> U64(48)).astype(np.int64), minlength=part.num_rows))
+        names, places = np.unique(np.concatenate(keys), return_inverse=True)
+        cuts = np.cumsum(np.concatenate(sizes))[:-1]
+        self._places, self._counts = np.split(places, cuts), np.split(np.concatenate(counts), cuts)
+        self._totals = [int(c.sum()) for c in self._counts]
+        self._row = np.zeros(len(names), np.int64)
+
+    def similar(self, pairs: list[tuple[int, int]], least: float) -> Iterator[tuple[int, int]]:
+        """Those of the sorted pairs whose similarity is `least` or more."""
+        row, places, counts, totals = self._row, self._places, self._counts, self._totals
+        for a, partners in groupby(pairs, itemgetter(0)):
+            row[places[a]] = counts[a]
+            for _, b in partners:
+                shared = int(np.minimum(row[places[b]], counts[b]).sum())
+                if shared >= least * (totals[a] + totals[b] - shared) - 1e-9:
+                    yield a, b
+            row[places[a]] = 0
+
+
+def joining_links(texts: list[str], signatures: np.ndarray, groups: np.ndarray, sides: np.ndarray,
+                  least: float) -> list[tuple[int, int]]:
+    """Links of a similarity of `least` or more that join `groups` as all such pairs would.
+
+    Every likely pair is verified unless its texts are in one group by then, the closest
+    ones first. Texts of the same side are not compared, except on side 0.
     """
-    def flush(nodes: list[int], signatures: list[bytes], labels: list[int]) -> pa.RecordBatch:
-        values = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(nodes), -1)
-        if most is None:
-            pairs = likely_links(values, least)
-        else:
-            pairs = outside_links(values, np.array(labels), least, most) if len(set(labels)) > 1 else []
-        return pa.RecordBatch.from_arrays(
-            [pa.array([f(nodes[a], nodes[b]) for a, b in pairs], pa.int64()) for f in (min, max)], names=["a", "b"])
+    tried = (sides[:, None] == sides[None, :]) & (sides > 0)
+    groups, most, links, overlaps = groups.copy(), PARTNERS, [], None
+    while pairs := outside_links(signatures, groups, least - SLACK, most, tried):
+        overlaps = overlaps or Overlaps(texts)
+        left, right = np.array(pairs).T
+        tried[left, right] = tried[right, left] = True
+        for a, b in overlaps.similar(pairs, least):
+            if groups[a] != groups[b]:
+                groups[groups == groups[b]] = groups[a]
+                links.append((a, b))
+        most *= 2
+    return links
+
+
+def _join(least: float):
+    """Task that compares the texts of each cell, from rows of (cell, side, label, node, signature, text) sorted by cell.
+
+    Small cells are compared together, which saves time and can only find more.
+    """
+    def flush(rows: list[tuple]) -> pa.RecordBatch:
+        sides, labels, nodes, signatures, texts = zip(*rows, strict=True)
+        values = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(rows), -1)
+        links = joining_links(list(texts), values, np.array(labels), np.array(sides), least)
+        return pa.RecordBatch.from_arrays([pa.array([nodes[pair[k]] for pair in links], pa.int64()) for k in (0, 1)],
+                                          names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band, crowd, new = None, ([], [], []), 0
-        for batch in batches:
-            for key, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if key != band or len(crowd[0]) == CROWD:
-                    if new and len(crowd[0]) > 1:
-                        yield flush(*crowd)
-                    # a crowd larger than one matrix is compared in windows that overlap by half
-                    half = CROWD // 2 if key == band else len(crowd[0])
-                    band, crowd, new = key, tuple(values[half:] for values in crowd), 0
-                for values, value in zip(crowd, row, strict=True):
-                    values.append(value)
-                new += 1
-        if new and len(crowd[0]) > 1:
-            yield flush(*crowd)
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        held, size = [], 0
+        for _, cell in groupby(rows, itemgetter(0)):
+            cell = [row[1:] for row in cell]
+            more = sum(len(row[-1]) for row in cell)
+            if held and (len(held) + len(cell) > BLOCK or size + more > BLOCK_BYTES):
+                yield flush(held)
+                held, size = [], 0
+            held, size = held + cell, size + more
+        if held:
+            yield flush(held)
     return run
 
 
-def _candidates(placed: DataFrame, nodes: DataFrame, search: int, task) -> DataFrame:
-    """Pairs (a, b) that `task` finds among rows of node, number, band and label, sorted by band and signature.
+def _blocks(texts: str, size: str) -> Column:
+    """How many blocks so many texts of so many bytes are cut into."""
+    return F.expr(f"int(greatest(ceil({texts} / {LARGEST}), least(32, ceil({texts} / {BLOCK})), ceil({size} / {BLOCK_BYTES}), 1))")
 
-    The signature is read from another place in each band and in each further search, so
-    texts of a large crowd get other neighbours each time.
-    """
-    start = f"{BAND} * ((number + {7 * search}) % {BANDS})"
-    turned = F.expr(f"concat(substring(signature, {start} + 1), substring(signature, 1, {start}))")
-    return (placed.join(nodes.select("node", "signature"), "node")
-            .select("band", "node", "signature", "label", turned.alias("turned"))
-            .repartitionByRange(shuffle_partitions(nodes.sparkSession), "band", "turned", "node")
-            .sortWithinPartitions("band", "turned", "node").drop("turned")
-            .mapInArrow(task, "a long, b long").distinct())
 
+def _pairs_of_blocks(members: DataFrame) -> DataFrame:
+    """Cells (node, label, cell, side) that bring together each two of `members` (node, family, label, size) of
+    one family and different labels.
 
-def _verify(least: float):
-    """Task that keeps pairs whose texts' shingle multisets overlap enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "left"):
-                (a, times_a, _), (b, times_b, _) = multisets(part.column("left")), multisets(part.column("right"))
-                common, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-                size = lambda keys, n: np.bincount((keys >> U64(48)).astype(np.int64), n, part.num_rows)
-                shared = size(common, np.minimum(times_a[at_a], times_b[at_b]))
-                ok = shared >= least * (size(a, times_a) + size(b, times_b) - shared) - 1e-9
-                yield part.select(["a", "b"]).filter(pa.array(ok))
-    return run
+    Labels with many texts have blocks of their own, which are not compared with each other.
+    """
+    labels = (members.groupBy("family", "label").agg(F.count(F.lit(1)).alias("texts"), F.sum("size").alias("size"))
+              .withColumn("pool", F.when(F.col("texts") >= BLOCK, F.col("label")).otherwise(0)))
+    pools = (labels.groupBy("family", "pool").agg(F.sum("texts").alias("texts"), F.sum("size").alias("size"))
+             .select("family", "pool", _blocks("texts", "size").alias("blocks")))
+    blocks = pools.select("family", F.explode(F.expr("transform(sequence(0, blocks - 1), k -> struct(pool, k as block))")).alias("at"))
+    pairs = (blocks.join(blocks.withColumnRenamed("at", "to"), "family")
+             .where("at <= to and (at.pool <> to.pool or at.pool = 0)")
+             .withColumn("cell", F.xxhash64("family", "at", "to")))
+    places = pairs.select("family", "cell", F.expr(
+        "inline(if(at = to, array(struct(at, 0 as side)), array(struct(at, 1 as side), struct(to as at, 2 as side))))"))
+    places = places.select("family", "cell", "side", "at.pool", "at.block")
+    return (members.join(labels.select("family", "label", "pool").join(pools, ["family", "pool"]), ["family", "label"])
+            .withColumn("block", F.expr("int(pmod(xxhash64(node, 1), blocks))"))
+            .join(places, ["family", "pool", "block"]).select("node", "label", "cell", "side"))
 
 
 def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -217,11 +277,10 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     A-Z in lower case. Texts with the same words are one node, however many copies there
     are; texts without words, null ones included, are copies of each other.
 
-    Bands of equal signature values bring nodes together. Rows are range-partitioned by
-    band and signature, so a crowded band spreads over tasks that compare neighbours; each
-    crowd gives a few links for each text, never all pairs. Exact overlap decides on each
-    link, and links are joined to groups in Spark. Further searches then look only at bands
-    that still hold several groups, for links between those, until one finds none.
+    Bands of equal signature values bring nodes together, and likely pairs among those make
+    families. Exact overlap then decides inside each family, on every likely pair whose texts
+    are not in one group yet. A large family is cut into blocks: each is compared with the
+    first one, then each two blocks that may still hold texts of different groups.
 
     Returns a row per input row: doc_id, group_id (the smallest doc_id of the group),
     copy_of (the smallest doc_id with the same words), group_size, row (xxhash64 of doc_id
@@ -239,36 +298,38 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     nodes.write.parquet(path)
     nodes = spark.read.schema("node long, row long, signature binary, bands array<long>").parquet(path)
 
-    placed = nodes.select("node", F.posexplode("bands").alias("number", "band"))
-    crowded = placed.groupBy("band").count().where("count > 1").select("band")
-    placed = placed.join(crowded, "band")
-    links = _candidates(placed.withColumn("label", F.col("node")), nodes, 0, _link(similarity - SLACK)).checkpoint()
-
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(ends, "node").select("node", "row")
+    placed = nodes.select("node", F.explode("bands").alias("band"))
+    crowds = placed.groupBy("band").agg(F.count(F.lit(1)).alias("texts"), F.min("node").alias("least")).where("texts > 1")
+    placed = placed.join(crowds, "band").checkpoint()
+    partitions = shuffle_partitions(spark)
+    likely = (placed.where(F.col("texts") <= CROWD).join(nodes.select("node", "signature"), "node")
+              .select("band", "node", "signature").repartition(partitions, "band").sortWithinPartitions("band")
+              .mapInArrow(_families(similarity - SLACK), "a long, b long"))
+    crowded = placed.where(F.col("texts") > CROWD).select(F.col("least").alias("a"), F.col("node").alias("b"))
+    families = connected_components(likely.union(crowded)).withColumnRenamed("label", "family")
+
+    wanted = nodes.join(families, "node").select("node", "row", "family", "signature")
     path = scratch_path(spark, "linked-texts")
-    (texts.select("row", "text").join(wanted, "row").groupBy("node").agg(F.first("text").alias("text"))
-     .write.parquet(path))
-    stored = spark.read.schema("node long, text string").parquet(path)
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(stored.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-                .join(stored.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-                .mapInArrow(_verify(similarity), "a long, b long").checkpoint())
-
-    found, search = similar(links), 0
+    (texts.select("row", "text").join(wanted, "row").dropDuplicates(["node"])
+     .select("node", "family", "signature", F.octet_length("text").alias("size"), "text").write.parquet(path))
+    stored = spark.read.schema("node long, family long, signature binary, size int, text string").parquet(path)
+
+    def joined(cells: DataFrame) -> DataFrame:
+        return (cells.select("cell", "side", "label", "node", "signature", "text")
+                .repartition(partitions, "cell").sortWithinPartitions("cell")
+                .mapInArrow(_join(similarity), "a long, b long").checkpoint())
+
+    large = (stored.groupBy("family").agg(F.count(F.lit(1)).alias("texts"), F.sum("size").alias("bytes"))
+             .select("family", _blocks("texts", "bytes").alias("blocks")).where("blocks > 1").checkpoint())
+    block = F.expr("int(pmod(xxhash64(node), coalesce(blocks, 1)))")
+    cells = (stored.join(large, "family", "left").withColumn("block", block)
+             .withColumn("block", F.explode(F.expr("if(block = 0, sequence(0, coalesce(blocks, 1) - 1), array(block))"))))
+    found = joined(cells.select("*", F.xxhash64("family", "block").alias("cell"), F.lit(0).alias("side"), F.col("node").alias("label")))
     groups = connected_components(found)
-    while True:
-        search += 1
-        labelled = placed.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        fresh = _candidates(labelled.join(mixed.select("band"), "band"), nodes, search,
-                            _link(similarity - SLACK, PARTNERS * 2 ** (search - 1)))
-        fresh = fresh.join(links, ["a", "b"], "left_anti").checkpoint()
-        new = similar(fresh)
-        if new.isEmpty():
-            break
-        links, found = links.union(fresh), found.union(new)
+    if not large.isEmpty():
+        members = (stored.select("node", "family", "size").join(large, "family").join(groups, "node", "left")
+                   .select("node", "family", "size", F.coalesce("label", "node").alias("label")).checkpoint())
+        found = found.union(joined(_pairs_of_blocks(members).join(stored.select("node", "signature", "text"), "node")))
         groups = connected_components(found)
 
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
