@@ -72,6 +72,12 @@ def test_similar_pages_among_many_that_almost_are(spark):
     assert found(spark, rows) == plain(rows)
 
 
+def test_similar_pages_of_a_large_crowd(spark):
+    rows = template_pages(2500, 200)
+    pairs = [(page, page - page % 2, 2) if page < 400 else (page, page, 1) for page in range(2500)]
+    assert found(spark, rows) == sorted(pairs, key=repr)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "!!"), (None, "one two"), (4, "One, two."), (5, "one two three"), (5, "one two three"),
             (6, "again and again " * 20_000), (7, "again and again " * 20_001), (None, "alone in here"), (8, "a " * 300), (9, "a " * 200)]
