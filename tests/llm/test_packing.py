@@ -8,23 +8,24 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tilefactor.llm.packing import RANKS, WordTokenizer, best_fit_decreasing, pack_documents
+from tilefactor.llm.packing import RANKS, WordTokenizer, added_tokens, best_fit_decreasing, pack_documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 TEXTS = ["", "one", " two  three   four ", "it's we'll\n\n  x\t y \n z  ", "naïve Émile ½ 12 345,6 ...",
          "a b  c\u0085 d \x1c e", "日本語 の テキスト 🙂🙂", " " * 50 + "x", "<|endoftext|> plain",
+         "a <|endoftext|> b", "x<|endoftext|><|endoftext|>  y <|endoftext|", "end <|endoftext|>",
          "word " * 3000]
 
 
 def reference_ids(text):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_word_tokenizer_gives_the_tokenizers_ids():
-    with open(os.path.join(FOLDER, RANKS), "rb") as file:
-        encode = WordTokenizer(file.read())
+    path = os.path.join(FOLDER, RANKS)
+    with open(path, "rb") as file:
+        encode = WordTokenizer(file.read(), added_tokens(path))
     for text in TEXTS + TEXTS:
         assert np.frombuffer(encode(text), "<u4").tolist() == reference_ids(text), text
 

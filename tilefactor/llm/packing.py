@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
@@ -27,14 +28,23 @@ GROUP = 16_384
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
+def added_tokens(ranks_path: str) -> dict[str, int]:
+    """Ids of the texts that are tokens of their own, from the JSON file beside the ranks."""
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as file:
+        tokens = json.load(file)["added_tokens"]
+    if odd := [t["content"] for t in tokens if t["single_word"] or t["lstrip"] or t["rstrip"]]:
+        raise ValueError(f"added tokens that depend on what is around them are not supported: {odd}")
+    return {t["content"]: t["id"] for t in tokens}
+
+
 class WordTokenizer:
     """Byte-pair ids of whole texts, with the ids of words seen before at hand.
 
     The tokenizer never merges across a space that precedes a visible character, so
-    such a text can be cut at its spaces.
+    such a text can be cut at its spaces. Before that, texts are cut at `added` tokens.
     """
 
-    def __init__(self, ranks: bytes):
+    def __init__(self, ranks: bytes, added: dict[str, int]):
         import tiktoken
 
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -42,12 +52,19 @@ class WordTokenizer:
                                          special_tokens={}).encode_ordinary
         self._known: dict[str, bytes] = {}
         self._odd = re.compile(r" (?!\S)")
+        self._added = {token: np.array([k], "<u4").tobytes() for token, k in added.items()}
+        longest_first = sorted(map(re.escape, added), key=len, reverse=True)
+        self._cut = re.compile(f"({'|'.join(longest_first)})") if added else None
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._encode(text), "<u4").tobytes()
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        parts = self._cut.split(text) if self._cut else [text]
+        return b"".join([self._added[part] if k % 2 else self._plain(part) for k, part in enumerate(parts)])
+
+    def _plain(self, text: str) -> bytes:
         if self._odd.search(text):
             return self._ids(text)
         first, *words = text.split(" ")
@@ -63,10 +80,10 @@ class WordTokenizer:
             return self._ids(first) + b"".join([known[w] for w in words])
 
 
-def _pieces(ranks, window: int, end: int):
+def _pieces(vocabulary, window: int, end: int):
     """Task that tokenizes texts and cuts those longer than a window into full windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(ranks.value)
+        encode = WordTokenizer(*vocabulary.value)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
@@ -144,15 +161,16 @@ def pack_documents(docs: DataFrame, ranks_path: str, window: int = WINDOW, end:
 
     Returns a row per piece: doc_id, start (ids of the document before it), length,
     ids_crc32, doc_tokens, sequence_id and offset in the sequence. `ranks_path` names the
-    vocabulary, a file of base64 tokens and ranks that the Spark driver can read.
+    vocabulary, a file of base64 tokens and ranks that the Spark driver can read. A file of
+    the same name ending in .json lists the added tokens, such as <|endoftext|>.
     """
     spark = docs.sparkSession
     with open(ranks_path, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+        vocabulary = spark.sparkContext.broadcast((file.read(), added_tokens(ranks_path)))
     rows, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
     groups = 1 + (rows + (size or 0) // (2 * window)) // GROUP
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(_pieces(ranks, window, end), PIECE)
+            .mapInArrow(_pieces(vocabulary, window, end), PIECE)
             .withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
             .groupBy("group").applyInArrow(_pack(window), f"{PIECE}, sequence_id long, offset long"))
 
