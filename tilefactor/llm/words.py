@@ -7,6 +7,7 @@ folding only looks at ASCII bytes, characters outside ASCII are always parts of
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,21 @@ PRIME = 0x9E3779B97F4A7C15
 PRIME_INVERSE = pow(PRIME, -1, 1 << 64)
 
 
-def folding(separators: bytes) -> np.ndarray:
-    """Byte table: separators to 0, A-Z to a-z, every other byte to itself."""
+def folding(separators: bytes, lower: bool = True) -> np.ndarray:
+    """Byte table: separators to 0, A-Z to a-z if `lower`, every other byte to itself.
+
+    A NUL that isn't a separator becomes 255, which no UTF-8 text holds.
+    """
     table = np.arange(256, dtype=np.uint8)
-    table[65:91] += 32
+    table[0] = 255
+    if lower:
+        table[65:91] += 32
     table[list(separators)] = 0
     return table
 
 
 #: white space separates words; control characters and punctuation belong to them
-BY_SPACE = folding(b"\x00\x20\x09\x0a\x0b\x0c\x0d")
+BY_SPACE = folding(b"\x20\x09\x0a\x0b\x0c\x0d")
 #: every ASCII character but digits and letters separates words
 BY_PUNCTUATION = folding(bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61),
                                 *range(0x7B, 0x80)]))
@@ -41,13 +47,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(31))
 
 
-def _powers(count: int, base: int) -> np.ndarray:
-    """base**0, base**1, ... modulo 2**64."""
-    out = np.full(count, base, U64)
+@lru_cache(maxsize=4)
+def _power_table(size: int, base: int) -> np.ndarray:
+    out = np.full(size, base, U64)
     out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+def powers(count: int, base: int) -> np.ndarray:
+    """base**0, base**1, ... modulo 2**64. Tables of up to a million powers are kept."""
+    if count > 1 << 20:
+        return _power_table.__wrapped__(count, base)
+    return _power_table(1 << max(19, (count - 1).bit_length()), base)[:count]
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Cut a batch into parts of about `most` bytes in the column and at most 16,384 rows.
 
@@ -83,6 +96,13 @@ def word_spans(folded: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of the values, from one polynomial over all of them."""
+    sums = np.zeros(len(values) + 1, U64)
+    np.cumsum(values * powers(len(values), PRIME), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(len(values), PRIME_INVERSE)[starts])
+
+
 def word_hashes(texts: pa.Array, table: np.ndarray,
                 endings: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of all texts, and the number of each text's first word (and the end).
@@ -95,9 +115,7 @@ def word_hashes(texts: pa.Array, table: np.ndarray,
     starts, ends, first = word_spans(folded, offsets)
     if not len(starts):
         return np.zeros(0, U64), first
-    sums = np.zeros(len(folded) + 1, U64)
-    np.cumsum(folded * _powers(len(folded), PRIME), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(len(folded), PRIME_INVERSE)[starts])
+    hashes = span_hashes(folded, starts, ends)
     if endings:
         last = folded[ends - 1].astype(U64)
         before = np.where(ends - starts > 1, folded[np.maximum(ends - 2, 0)], 0).astype(U64)
