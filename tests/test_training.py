@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tilefactor.operators.scoring import cell_loss
+from tilefactor.operators.sgd import tile_losses
 from tilefactor.plans import training
-from tilefactor.plans.training import fit, index_ratings, prepare_cells
+from tilefactor.plans.training import fit, index_ratings, prepare_cells, prepare_ratings
 
 TINY = [(10, 3, 5.0), (10, 7, 3.0), (10, 9, 4.0), (20, 3, 4.0), (20, 9, 1.0), (35, 7, 2.0),
         (35, 9, 5.0)]
@@ -87,6 +88,56 @@ def test_start_loss_and_duplicate_modes(spark):
     assert cell_loss(cells, model.factors, 3, 3, "sum") == pytest.approx(106.8828125, abs=1e-12)
 
 
+def above(plan: str, part: str) -> list[str]:
+    """The operators above the first plan line that holds ``part``."""
+    lines = plan.split("\n")
+    at = next(k for k, line in enumerate(lines) if part in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-*"))
+    out, level = [], depth(lines[at])
+    for line in reversed(lines[:at]):
+        if depth(line) < level:
+            level = depth(line)
+            out.append(line.strip(" :+-*"))
+    return out
+
+
+@pytest.mark.parametrize("placement", ["cache", "table"])
+def test_loss_by_tile_equals_the_joined_loss(spark, placement):
+    rows = odd_rows() + odd_rows()[:9]
+    prepared = prepare_ratings(tiny(spark, rows), 3, placement)
+    factors = fit(None, k=2, d=3, epochs=1, beta=0.6, lam=0.1, schedule="update", prepared=prepared).factors
+    for duplicates in ("each", "sum"):
+        joined = cell_loss(prepared.cells, factors, prepared.m, prepared.n, duplicates)
+        tiles = tile_losses(prepared.cells, factors, 3, range(3), 2, duplicates, placement == "cache")
+        assert tiles.agg(F.sum("loss")).first()[0] == pytest.approx(joined, rel=1e-12)
+        if placement == "cache":
+            plan = tiles._jdf.queryExecution().executedPlan().toString()
+            held = above(plan, "InMemoryTableScan [block")
+            assert any("FlatMapCoGroups" in line for line in held) and not any("Exchange" in line for line in held)
+    prepared.release()
+
+
+def test_tracked_loss_is_the_same_without_broadcasts(spark):
+    params = dict(k=2, d=3, epochs=2, beta=0.6, lam=0.1, schedule="update", track_loss=True)
+    want = fit(tiny(spark, odd_rows()), **params).losses
+    spark.conf.set("tilefactor.broadcast.maxBytes", "0")
+    try:
+        got = fit(tiny(spark, odd_rows()), **params).losses
+    finally:
+        spark.conf.unset("tilefactor.broadcast.maxBytes")
+    assert [e for e, _ in got] == [-1, 0, 1]
+    assert [x for _, x in got] == pytest.approx([x for _, x in want], rel=1e-12)
+
+
+@pytest.mark.parametrize("epochs", [0, 2])
+def test_only_the_final_loss(spark, epochs):
+    params = dict(k=2, d=3, epochs=epochs, beta=0.6, lam=0.1, schedule="update", loss_duplicates="sum")
+    every = fit(tiny(spark, odd_rows()), track_loss=True, **params).losses
+    assert fit(tiny(spark, odd_rows()), track_loss="final", **params).losses == every[-1:]
+    with pytest.raises(ValueError, match="track_loss"):
+        fit(tiny(spark), track_loss="last", **params)
+
+
 def test_one_update_uses_the_new_user_vector(spark):
     ratings = spark.createDataFrame([(1, 1, 3.0)], SCHEMA)
     u = spark.createDataFrame([(1, [0.5, 0.25])], "user_id long, vec array<double>")
@@ -255,13 +306,19 @@ def test_cells_are_placed_one_block_per_partition(spark):
     assert cells.rdd.getNumPartitions() == 3
 
 
-@pytest.mark.parametrize("contention", ["low", "hot title"])
+@pytest.mark.parametrize("contention", ["low", "hot title", "hot user", "hot titles and users", "repeated cells"])
 def test_level_batches_equal_the_sequential_tile(contention):
-    from tilefactor.operators.sgd import sgd_tile, sgd_tile_batched, update_levels
+    from tilefactor.operators.sgd import sgd_tile, sgd_tile_batched, tile_levels, update_levels
     rng = np.random.default_rng(11)
     n = 3000
     a = np.sort(rng.integers(0, 300, n))
     b = rng.integers(0, 300, n) if contention == "low" else np.where(rng.random(n) < 0.4, 0, rng.integers(0, 300, n))
+    if contention == "hot titles and users":
+        b = np.where(rng.random(n) < 0.3, 150, b)
+    if contention in ("hot user", "hot titles and users"):
+        a = np.where(rng.random(n) < 0.3, 7, a)
+    if contention == "repeated cells":
+        a, b = a // 30, b // 30
     v = rng.integers(1, 6, n).astype(float)
     order = np.lexsort((v, b, a))
     a, b, v = a[order], b[order], v[order]
@@ -272,12 +329,25 @@ def test_level_batches_equal_the_sequential_tile(contention):
     for x in range(200):
         deps = [levels[y] for y in range(x) if a[y] == a[x] or b[y] == b[x]]
         assert levels[x] == max(deps, default=0) + 1
-    wb, hb = w.copy(), h.copy()
-    sgd_tile_batched(a, b, v, wb, hb, reg_w, reg_h, rates, levels)
     wl, hl = w.tolist(), h.tolist()
     sgd_tile(a, b, v, wl, hl, reg_w.tolist(), reg_h.tolist(), rates.tolist())
-    np.testing.assert_array_equal(np.array(wl), wb)
-    np.testing.assert_array_equal(np.array(hl), hb)
+    for schedule in (levels, tile_levels(a, b)):
+        wb, hb = w.copy(), h.copy()
+        sgd_tile_batched(a, b, v, wb, hb, reg_w, reg_h, rates, schedule)
+        np.testing.assert_array_equal(np.array(wl), wb)
+        np.testing.assert_array_equal(np.array(hl), hb)
+
+
+def test_a_hot_title_does_not_hold_up_the_rest_of_its_tile():
+    from tilefactor.operators.sgd import tile_levels, update_levels
+    rng = np.random.default_rng(5)
+    a = np.sort(rng.integers(0, 4000, 30_000))
+    b = np.where(rng.random(30_000) < 0.1, 250, rng.integers(0, 500, 30_000))
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    narrow = lambda levels: sum(n for n in np.bincount(levels) if n < 20)
+    hot = (b == 250).sum()
+    assert narrow(tile_levels(a, b)) < 1.1 * hot < narrow(update_levels(a, b, 4000, 500)) / 2
 
 
 def test_progress_callback_sees_every_epoch(spark):

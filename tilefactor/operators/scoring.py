@@ -14,6 +14,9 @@ from tilefactor.config import broadcast_byte_limit
 from tilefactor.functions.vectors import dot
 from tilefactor.operators.indexing import lookup_join
 
+#: how the loss counts several ratings of one cell: each alone, or their sum once per rating
+DUPLICATES = ("each", "sum")
+
 
 def _maybe_broadcast(df: DataFrame, rows: int, k: int) -> DataFrame:
     return F.broadcast(df) if rows * 8 * (k + 2) <= broadcast_byte_limit(df.sparkSession) else df
@@ -37,7 +40,7 @@ def cell_loss(cells: DataFrame, factors: DataFrame, m: int, n: int,
     elif duplicates == "each":
         weight = F.lit(1)
     else:
-        raise ValueError("duplicates must be 'each' or 'sum'")
+        raise ValueError(f"duplicates must be one of {DUPLICATES}")
     joined = cells.join(_maybe_broadcast(w, m, k), "i").join(_maybe_broadcast(h, n, k), "j")
     resid = F.col("rating") - dot(F.col("w"), F.col("h"), k)
     total = joined.agg(F.sum(weight * resid * resid).alias("loss")).first()["loss"]

@@ -19,6 +19,8 @@ order feeds the per-update learning rate.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -84,35 +86,97 @@ def update_levels(i: np.ndarray, j: np.ndarray, n_users: int, n_titles: int) ->
     return np.asarray(levels, dtype=np.int64)
 
 
+# One vectorized level costs about as much as this many updates of the scalar loop.
+MIN_BATCH = 20
+
+
+def _heavy(counts: np.ndarray, level_cost: int) -> np.ndarray:
+    """The users or titles whose updates are cheaper one after the other than as levels.
+
+    Taking the q most frequent ones out leaves q + 1 bands between them, each with about as
+    many levels as its most frequent member has updates.
+    """
+    order = np.argsort(-counts, kind="stable")
+    counts = counts[order].astype(np.float64)
+    alone = np.concatenate([[0.0], np.cumsum(counts)])
+    return np.sort(order[:np.argmin(alone + level_cost * np.arange(1, len(alone) + 1) * np.append(counts, 0.0))])
+
+
+def _band(rows: np.ndarray, heavy: np.ndarray) -> np.ndarray:
+    """1, 3, ... for the heavy rows in turn and the even numbers for what lies between them."""
+    return np.searchsorted(heavy, rows, "left") + np.searchsorted(heavy, rows, "right")
+
+
+def tile_levels(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Levels as in ``update_levels``, but wide ones also in a tile with a blockbuster title.
+
+    Ratings are visited by user, then title, so an update only waits for smaller titles of
+    its user and smaller users of its title. All updates of smaller titles can therefore
+    come before those of a larger title, and likewise for users. That allows a heavy title
+    to be trained in one go, between the levels of the titles before and after it, where
+    otherwise its long chain would hold up everything its users rated.
+    """
+    levels = np.zeros(len(i), np.int64)
+    if not len(i):
+        return levels
+    titles = _heavy(np.bincount(j), MIN_BATCH)
+    users = _heavy(np.bincount(i), MIN_BATCH * (len(titles) + 1))
+    part = _band(i, users) * (2 * len(titles) + 1) + _band(j, titles)
+    order = np.argsort(part, kind="stable")
+    done = 0
+    for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        (_, a), (_, b) = (np.unique(side[at], return_inverse=True) for side in (i, j))
+        some = update_levels(a, b, a.max() + 1, b.max() + 1) if a.max() and b.max() else np.arange(1, len(at) + 1)
+        levels[at] = done + some
+        done += some.max()
+    return levels
+
+
+def _apply_level(a, b, v, w, h, reg_w, reg_h, eps) -> None:
+    """The updates of one level at once, with the scalar loop's operations in the same order."""
+    wa, hb = w[a], h[b]
+    pred = wa[:, 0] * hb[:, 0]
+    for f in range(1, w.shape[1]):
+        pred += wa[:, f] * hb[:, f]
+    e2 = (2 * (v - pred))[:, None]
+    nw = wa + eps * (e2 * hb - reg_w[a][:, None] * wa)
+    h[b] = hb + eps * (e2 * nw - reg_h[b][:, None] * hb)
+    w[a] = nw
+
+
+def _apply_in_turn(a, b, v, w, h, reg_w, reg_h, rates) -> None:
+    """Updates one after the other, on lists of only the vectors they touch."""
+    users, a = np.unique(a, return_inverse=True)
+    titles, b = np.unique(b, return_inverse=True)
+    wl, hl = w[users].tolist(), h[titles].tolist()
+    sgd_tile(a, b, v, wl, hl, reg_w[users].tolist(), reg_h[titles].tolist(), rates)
+    w[users], h[titles] = wl, hl
+
+
 def sgd_tile_batched(i: np.ndarray, j: np.ndarray, v: np.ndarray, w: np.ndarray, h: np.ndarray,
-                     reg_w: np.ndarray, reg_h: np.ndarray, rates, levels: np.ndarray) -> None:
-    """The same updates as ``sgd_tile``, applied one conflict-free level at a time with NumPy,
-    each with the same floating-point operations in the same order."""
-    k = w.shape[1]
+                     reg_w: np.ndarray, reg_h: np.ndarray, rates, levels: np.ndarray,
+                     min_batch: int = MIN_BATCH) -> None:
+    """The same updates as ``sgd_tile``, bit for bit, level by level.
+
+    A level of at least ``min_batch`` updates is applied at once with NumPy. Runs of
+    smaller levels, such as the chain of a blockbuster title, go through the scalar loop.
+    """
+    if not len(i):
+        return
     order = np.argsort(levels, kind="stable")
     i, j, v = i[order], j[order], v[order]
-    per_update = not isinstance(rates, float)
-    if per_update:
-        rates = rates[order][:, None]
-    bounds = np.concatenate([[0], np.flatnonzero(np.diff(levels[order])) + 1, [len(order)]])
-    reg_w = reg_w[:, None]
-    reg_h = reg_h[:, None]
-    for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        a, b = i[lo:hi], j[lo:hi]
-        wa, hb = w[a], h[b]
-        pred = wa[:, 0] * hb[:, 0]
-        for f in range(1, k):
-            pred += wa[:, f] * hb[:, f]
-        e2 = (2 * (v[lo:hi] - pred))[:, None]
-        eps = rates[lo:hi] if per_update else rates
-        nw = wa + eps * (e2 * hb - reg_w[a] * wa)
-        h[b] = hb + eps * (e2 * nw - reg_h[b] * hb)
-        w[a] = nw
-
-
-# One vectorized level costs about as much as twenty updates of the scalar loop, so levels
-# are batched only when they hold more than that on average.
-MIN_MEAN_BATCH = 20.0
+    fixed = isinstance(rates, float)
+    rates = rates if fixed else rates[order]
+    starts = np.concatenate([[0], np.flatnonzero(np.diff(levels[order])) + 1])
+    wide = np.diff(np.append(starts, len(i))) >= min_batch
+    starts = starts[wide | np.concatenate([[True], wide[:-1]])]  # neighbouring small levels become one part
+    ends = np.append(starts[1:], len(i))
+    for lo, hi in zip(starts.tolist(), ends.tolist()):
+        part = i[lo:hi], j[lo:hi], v[lo:hi], w, h, reg_w, reg_h
+        if levels[order[lo]] == levels[order[hi - 1]] and hi - lo >= min_batch:
+            _apply_level(*part, rates if fixed else rates[lo:hi, None])
+        else:
+            _apply_in_turn(*part, rates if fixed else rates[lo:hi].tolist())
 
 
 def _vectors(table: pa.Table, k: int) -> np.ndarray:
@@ -126,6 +190,21 @@ def _list_column(values: np.ndarray, k: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values.reshape(-1), type=pa.float64()))
 
 
+def _tile(ratings: pa.Table, factors: pa.Table) -> tuple:
+    """A tile's ratings in visiting order, as rows of its users and titles, and where those stand in ``factors``."""
+    t = factors.column("t").to_numpy(zero_copy_only=False)
+    idx = factors.column("idx").to_numpy(zero_copy_only=False)
+    sides = []
+    for side in (USER, TITLE):
+        rows = np.nonzero(t == side)[0]
+        sides.append(rows[np.argsort(idx[rows], kind="stable")])
+    ri, rj, rv = (ratings.column(c).to_numpy(zero_copy_only=False) for c in ("i", "j", "rating"))
+    order = np.lexsort((rv, rj, ri))
+    users, titles = sides
+    return (np.searchsorted(idx[users], ri[order]), np.searchsorted(idx[titles], rj[order]),
+            rv[order].astype(np.float64), users, titles)
+
+
 def make_kernel(k: int, lam: float, rate: float | None, epoch: int, nnz: int, beta: float,
                 check_finite: bool = True):
     """Arrow cogroup function for one stratum.
@@ -136,49 +215,51 @@ def make_kernel(k: int, lam: float, rate: float | None, epoch: int, nnz: int, be
     """
 
     def kernel(ratings: pa.Table, factors: pa.Table) -> pa.Table:
-        t = factors.column("t").to_numpy(zero_copy_only=False)
-        idx = factors.column("idx").to_numpy(zero_copy_only=False)
         cnt = factors.column("cnt").to_numpy(zero_copy_only=False)
         vecs = _vectors(factors, k) if factors.num_rows else np.zeros((0, k))
         if ratings.num_rows:
-            users = np.nonzero(t == USER)[0]
-            titles = np.nonzero(t == TITLE)[0]
-            users = users[np.argsort(idx[users], kind="stable")]
-            titles = titles[np.argsort(idx[titles], kind="stable")]
-            ri = ratings.column("i").to_numpy(zero_copy_only=False)
-            rj = ratings.column("j").to_numpy(zero_copy_only=False)
-            rv = ratings.column("rating").to_numpy(zero_copy_only=False).astype(np.float64)
-            order = np.lexsort((rv, rj, ri))
-            a = np.searchsorted(idx[users], ri[order])
-            b = np.searchsorted(idx[titles], rj[order])
+            a, b, v, users, titles = _tile(ratings, factors)
             reg_w = 2 * (lam / cnt[users].astype(np.float64))
             reg_h = 2 * (lam / cnt[titles].astype(np.float64))
-            n = len(order)
             if rate is None:
-                rates = (1000.0 + epoch * nnz + np.arange(n, dtype=np.float64)) ** (-beta)
+                rates = (1000.0 + epoch * nnz + np.arange(len(a), dtype=np.float64)) ** (-beta)
             else:
                 rates = float(rate)
-            levels = update_levels(a, b, len(users), len(titles))
-            w = vecs[users].copy()
-            h = vecs[titles].copy()
-            if n >= MIN_MEAN_BATCH * levels.max():
-                sgd_tile_batched(a, b, rv[order], w, h, reg_w, reg_h, rates, levels)
-            else:
-                wl, hl = w.tolist(), h.tolist()
-                sgd_tile(a, b, rv[order], wl, hl, reg_w.tolist(), reg_h.tolist(),
-                         rates if isinstance(rates, float) else rates.tolist())
-                w = np.asarray(wl, dtype=np.float64).reshape(-1, k)
-                h = np.asarray(hl, dtype=np.float64).reshape(-1, k)
+            w, h = vecs[users], vecs[titles]
+            sgd_tile_batched(a, b, v, w, h, reg_w, reg_h, rates, tile_levels(a, b))
             vecs = vecs.copy()
-            if len(users):
-                vecs[users] = w
-            if len(titles):
-                vecs[titles] = h
+            vecs[users], vecs[titles] = w, h
             if check_finite and not np.isfinite(vecs).all():
                 raise NonFiniteFactorError(
                     f"a factor became NaN or infinite in epoch {epoch}; lower the learning rate")
-        return pa.table({"t": pa.array(t, pa.int8()), "idx": pa.array(idx, pa.int64()),
-                         "cnt": pa.array(cnt, pa.int64()), "vec": _list_column(vecs, k)})
+        return pa.table({"t": factors.column("t").cast(pa.int8()), "idx": factors.column("idx"),
+                         "cnt": factors.column("cnt"), "vec": _list_column(vecs, k)})
+
+    return kernel
+
+
+# Ratings whose vectors are gathered at a time when a tile's loss is measured.
+LOSS_ROWS = 1 << 18
+
+
+def make_loss_kernel(k: int, duplicates: str):
+    """Arrow cogroup function that returns a tile's share of the loss (see ``scoring.cell_loss``)."""
+
+    def kernel(ratings: pa.Table, factors: pa.Table) -> pa.Table:
+        loss = 0.0
+        if ratings.num_rows:
+            a, b, v, users, titles = _tile(ratings, factors)
+            vecs = _vectors(factors, k)
+            times = np.ones(len(a))
+            if duplicates == "sum":  # a cell's ratings are neighbours in visiting order
+                first = np.flatnonzero(np.concatenate([[True], (np.diff(a) != 0) | (np.diff(b) != 0)]))
+                times = np.diff(np.append(first, len(a))).astype(np.float64)
+                a, b, v = a[first], b[first], np.add.reduceat(v, first)
+            for lo in range(0, len(a), LOSS_ROWS):
+                at = slice(lo, lo + LOSS_ROWS)
+                miss = v[at] - np.einsum("rf,rf->r", vecs[users[a[at]]], vecs[titles[b[at]]])
+                loss += float((times[at] * miss * miss).sum())
+        return pa.table({"loss": pa.array([loss], pa.float64())})
 
     return kernel
 
@@ -194,6 +275,15 @@ def keyed_factors(factors: DataFrame, d: int, stratum: int) -> DataFrame:
     return factors.withColumn("block", key).repartitionById(d, "block")
 
 
+def _meet(cells: DataFrame, factors: DataFrame, d: int, stratum: int, placed: bool):
+    """The ratings of each tile of ``stratum`` together with its users' and titles' vectors."""
+    ratings = cells.where(F.col("stratum") == stratum).select("block", "i", "j", "rating")
+    if not placed:
+        ratings = ratings.repartitionById(d, "block")
+    keyed = keyed_factors(factors, d, stratum).select("block", "t", "idx", "cnt", "vec")
+    return ratings.groupBy("block").cogroup(keyed.groupBy("block"))
+
+
 def sgd_stratum(cells: DataFrame, factors: DataFrame, d: int, stratum: int, kernel,
                 placed: bool = True) -> DataFrame:
     """Train every tile of ``stratum``; returns all factor rows, touched or not.
@@ -202,9 +292,18 @@ def sgd_stratum(cells: DataFrame, factors: DataFrame, d: int, stratum: int, kern
     partitioned with ``repartitionById(d, "block")`` and the ratings side needs no
     exchange; otherwise the stratum's ratings are placed by block here.
     """
-    ratings = cells.where(F.col("stratum") == stratum).select("block", "i", "j", "rating")
-    if not placed:
-        ratings = ratings.repartitionById(d, "block")
-    keyed = keyed_factors(factors, d, stratum).select("block", "t", "idx", "cnt", "vec")
-    return (ratings.groupBy("block").cogroup(keyed.groupBy("block"))
-            .applyInArrow(lambda left, right: kernel(left, right), schema=FACTOR_SCHEMA))
+    return _meet(cells, factors, d, stratum, placed).applyInArrow(
+        lambda left, right: kernel(left, right), schema=FACTOR_SCHEMA)
+
+
+def tile_losses(cells: DataFrame, factors: DataFrame, d: int, strata: Sequence[int], k: int,
+                duplicates: str = "each", placed: bool = True) -> DataFrame:
+    """The loss of every tile of the ``strata``, one row each, measured where the ratings are.
+
+    As in training, only vectors move. A cell's ratings all lie in one tile, so both ways
+    of counting ``duplicates`` need no exchange of ratings either.
+    """
+    kernel = make_loss_kernel(k, duplicates)
+    return reduce(DataFrame.unionByName, (
+        _meet(cells, factors, d, s, placed).applyInArrow(lambda left, right: kernel(left, right), "loss double")
+        for s in strata))

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from tilefactor.config import broadcast_byte_limit, scratch_path
 from tilefactor.functions.vectors import seeded_vector
 from tilefactor.operators.numbering import sequence_numbers
-from tilefactor.operators.sgd import TITLE, USER, make_kernel, sgd_stratum
+from tilefactor.operators.scoring import DUPLICATES, cell_loss
+from tilefactor.operators.sgd import TITLE, USER, make_kernel, sgd_stratum, tile_losses
 from tilefactor.operators.tiling import assign_blocks, per_epoch_rate
 
 SCHEDULES = ("epoch", "update")
@@ -218,11 +219,24 @@ def prepare_ratings(ratings: DataFrame, d: int, placement: str = "cache") -> Pre
                            placement=placement)
 
 
-def squared_loss(cells: DataFrame, factors: DataFrame, m: int, n: int,
-                 duplicates: str = "each", k: int | None = None) -> float:
-    """Sum of (rating - w_i . h_j)^2 over ``cells``; see ``tilefactor.operators.scoring``."""
-    from tilefactor.operators.scoring import cell_loss
-    return cell_loss(cells, factors, m, n, duplicates, k)
+def squared_loss(prepared: PreparedRatings, factors: DataFrame, k: int, duplicates: str = "each") -> float:
+    """Sum of (rating - w_i . h_j)^2 over the prepared ratings; see ``tilefactor.operators.scoring``.
+
+    Vectors that are small enough are broadcast to the ratings. Otherwise, and where a
+    cell's ratings have to be summed first, the loss is measured tile by tile: in both
+    cases placed ratings stay where they are.
+    """
+    if duplicates not in DUPLICATES:
+        raise ValueError(f"duplicates must be one of {DUPLICATES}")
+    spark, d = factors.sparkSession, prepared.d
+    if duplicates == "each" and max(prepared.m, prepared.n) * 8 * (k + 2) <= broadcast_byte_limit(spark):
+        return cell_loss(prepared.cells, factors, prepared.m, prepared.n, duplicates, k)
+    total = 0.0
+    for first in range(0, d, STRATA_PER_PLAN):
+        strata = range(first, min(d, first + STRATA_PER_PLAN))
+        total += tile_losses(prepared.cells, factors, d, strata, k, duplicates,
+                             prepared.placement == "cache").agg(F.sum("loss")).first()[0] or 0.0
+    return total
 
 
 def _checksum(rows: DataFrame | None) -> str | None:
@@ -245,7 +259,7 @@ def _read_progress(spark, state_dir: str):
 
 
 def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float,
-        seed: int = 42, schedule: str = "epoch", track_loss: bool = False,
+        seed: int = 42, schedule: str = "epoch", track_loss: bool | str = False,
         loss_duplicates: str = "each", start_users: DataFrame | None = None,
         start_titles: DataFrame | None = None, state_dir: str | None = None,
         check_finite: bool = True, strata: list[int] | None = None,
@@ -260,7 +274,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
     for the whole epoch. ``start_users``/``start_titles`` (``id, vec``) replace the
     seeded start vectors of the ids they contain. With ``state_dir`` every finished
     epoch is saved there and a restarted run with the same input and parameters
-    continues after the last saved epoch. ``check_finite`` fails the run as soon as
+    continues after the last saved epoch. ``track_loss`` measures the loss at the start and
+    after every epoch, or with ``"final"`` only once, after the last epoch. ``check_finite`` fails the run as soon as
     a factor becomes NaN or infinite; without it such values are returned as they
     are. ``strata`` restricts every epoch to the listed strata (a partial sweep).
     ``prepared`` reuses the
@@ -271,6 +286,9 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
     start vectors are scored, for progress reports.
     """
     check_parameters(k, d, epochs, beta, lam, schedule)
+    if track_loss not in (False, True, "final"):
+        raise ValueError("track_loss must be True, False or 'final'")
+    each_epoch = track_loss is True
     own = prepared is None
     if own:
         prepared = prepare_ratings(ratings, d, placement)
@@ -306,8 +324,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
                 losses = sorted((r["epoch"], r["loss"]) for r in progress if r["loss"] is not None)
                 first_epoch = last + 1
 
-        if track_loss and first_epoch == 0:
-            losses.append((-1, squared_loss(cells, factors, m, n, loss_duplicates, k)))
+        if each_epoch and first_epoch == 0:
+            losses.append((-1, squared_loss(prepared, factors, k, loss_duplicates)))
             if on_epoch is not None:
                 on_epoch(-1, losses[-1][1])
 
@@ -325,8 +343,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
                 path = f"{state_dir}/epoch-{epoch:05d}"
                 factors.write.mode("overwrite").parquet(path)
                 factors = spark.read.parquet(path)
-            loss = squared_loss(cells, factors, m, n, loss_duplicates, k) if track_loss else None
-            if track_loss:
+            loss = squared_loss(prepared, factors, k, loss_duplicates) if each_epoch else None
+            if each_epoch:
                 losses.append((epoch, loss))
             if state_dir is not None:
                 spark.createDataFrame([(epoch, fingerprint, loss)],
@@ -334,6 +352,8 @@ def fit(ratings: DataFrame, k: int, d: int, epochs: int, beta: float, lam: float
                     .write.mode("append").parquet(f"{state_dir}/progress")
             if on_epoch is not None:
                 on_epoch(epoch, loss)
+        if track_loss == "final":
+            losses = [(epochs - 1, squared_loss(prepared, factors, k, loss_duplicates))]
     finally:
         if own:
             cells.unpersist()
