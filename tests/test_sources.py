@@ -2,9 +2,11 @@
 
 import os
 import tempfile
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tilefactor.sinks.csv_matrix import read_dense_csv, write_title_factors_csv, write_user_factors_csv
 from tilefactor.sources import rating_lines, title_files
@@ -79,9 +81,48 @@ def test_text_folders_read_back_as_the_tables(spark):
     for name, content, _, _ in FILES:
         with open(f"{folder}/titles/{name}", "w", newline="") as fh:
             fh.write(content)
-    files = title_files.read_title_folder(spark, f"{folder}/titles")
-    assert sorted(r["file_name"] for r in files.collect()) == sorted(f for f, *_ in FILES)
-    assert title_files.parse_title_files(files).count() == sum(len(rows) for _, _, rows, _ in FILES)
+    lines = title_files.read_title_lines(spark, f"{folder}/titles")
+    assert {os.path.basename(r["file_name"]) for r in lines.collect()} == {f for f, *_ in FILES}
+    verdicts = title_files.judge_title_lines(lines)
+    assert title_files.parse_title_lines(lines, verdicts).count() == sum(len(rows) for _, _, rows, _ in FILES)
+
+
+def test_title_files_read_in_splits_equal_whole_files(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    body = [f"{n},{n % 5},2005-01-02" for n in range(2000)]
+    texts = {name: text for name, text, _, _ in FILES} | {
+        "long.txt": "\n".join(["8:", *body]), "crlf.txt": "\r\n".join(["9:", *body, ""]), "blank.txt": "\n",
+        "late header.txt": "\n".join(["8:", *body, "9:", *body]), "late error.txt": "\n".join(["8:", *body, "x"]),
+        "both.txt": "\n".join(["8:", "x", *body, "9:"])}
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w", newline="") as fh:
+            fh.write(text)
+    whole = spark.createDataFrame(list(texts.items()), "file_name string, content string")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        lines = title_files.read_title_lines(spark, folder)
+        verdicts = title_files.judge_title_lines(lines).checkpoint()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = lambda df: sorted((unquote(os.path.basename(r[0])), *r[1:]) for r in df.collect())
+    assert rows(title_files.parse_title_lines(lines, verdicts)) == rows(title_files.parse_title_files(whole))
+    bad = verdicts.where("reason is not null")
+    assert rows(bad.select("file_name", "reason")) == rows(title_files.invalid_title_files(whole))
+    found = {unquote(os.path.basename(r["file_name"])): r["line_no"] for r in bad.collect()}
+    assert (found["late header.txt"], found["late error.txt"], found["both.txt"]) == (2002, 2002, 2003)
+
+
+def test_strict_reading_fails_at_the_bad_line(spark):
+    from tilefactor.sources.ratings import read_ratings
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/part.csv", "w") as fh:
+        fh.write("10,3,5\n\n10;7;3\n")
+    ratings = read_ratings(spark, f"{folder}/part.csv")
+    for job in (ratings.count, ratings.collect):
+        with pytest.raises(PySparkException, match="part.csv, line 3 is no rating: 10;7;3"):
+            job()
+    assert read_ratings(spark, f"{folder}/part.csv", strict=False).count() == 1
 
 
 def test_a_file_read_in_splits_keeps_its_line_numbers(spark):
@@ -125,6 +166,16 @@ def test_dense_csv_round_trip(spark, indexed):
         np.testing.assert_array_equal(np.array(h[f]), np.array(want))
 
 
+def test_long_title_lines_are_joined_from_pieces(spark, monkeypatch):
+    from tilefactor.sinks import csv_matrix
+    monkeypatch.setattr(csv_matrix, "PIECE", 7)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    vectors = spark.range(100).selectExpr("id AS idx", "array(id + 0.5D, -id * 1D) AS vec")
+    write_title_factors_csv(vectors, 2, f"{out}/H", indexed=True)
+    lines = [r["value"] for r in spark.read.text(f"{out}/H").collect()]
+    assert lines == [",".join(str(n + 0.5) for n in range(100)), ",".join(str(-n * 1.0) if n else "0.0" for n in range(100))]
+
+
 def test_layout_detection():
     from tilefactor.sources.ratings import detect_format
     assert detect_format("a/v1.2") == "csv"
@@ -136,7 +187,7 @@ def test_layout_detection():
 
 def test_both_layouts_read_the_same_ratings_and_the_whole_job_writes_them(spark):
     from tilefactor.plans.factorize import factorize
-    from tilefactor.sources.ratings import MalformedInputError, read_ratings
+    from tilefactor.sources.ratings import read_ratings
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     os.mkdir(f"{folder}/v1.2")
     with open(f"{folder}/v1.2/part.csv", "w") as fh:
@@ -152,8 +203,8 @@ def test_both_layouts_read_the_same_ratings_and_the_whole_job_writes_them(spark)
     assert csv_rows == file_rows and len(csv_rows) == 7
     with open(f"{folder}/by_title/d.txt", "w") as fh:
         fh.write("10,4\n")
-    with pytest.raises(MalformedInputError):
-        read_ratings(spark, f"{folder}/by_title")
+    with pytest.raises(PySparkException, match="d.txt, line 1: missing_header"):
+        read_ratings(spark, f"{folder}/by_title").count()
     model = factorize(spark, f"{folder}/v1.2", f"{folder}/W", f"{folder}/H", k=2, d=2, epochs=2,
                       beta=0.6, lam=0.1, loss_dir=f"{folder}/log")
     w = read_dense_csv(spark, f"{folder}/W").orderBy("line").collect()

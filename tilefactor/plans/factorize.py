@@ -97,7 +97,7 @@ def saved_vectors(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def factorize_ratings(ratings: DataFrame, out_dir: str, k: int, d: int, epochs: int, beta: float,
                       lam: float, seed: int = 42, schedule: str = "epoch",
-                      track_loss: bool = False, state_dir: str | None = None) -> FactorModel:
+                      track_loss: bool | str = False, state_dir: str | None = None) -> FactorModel:
     """The whole job on typed ratings: index, seed, train (failing on non-finite
     factors), then store the model tables and the dense CSV matrices under ``out_dir``."""
     model = fit(ratings, k=k, d=d, epochs=epochs, beta=beta, lam=lam, seed=seed,
@@ -153,7 +153,11 @@ def factorize_text(spark: SparkSession, input_path: str, out_dir: str, format: s
     """
     if (detect_format(input_path) if format == "auto" else format) == "csv":
         return factorize_lines(csv_lines.read_rating_lines(spark, input_path), out_dir, **params)
-    return factorize_files(archive.read_title_folder(spark, input_path), out_dir, **params)
+    lines = archive.read_title_lines(spark, input_path)
+    verdicts = archive.judge_title_lines(lines).checkpoint()
+    quarantine_table(None, verdicts.where("reason is not null")).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    ratings = archive.parse_title_lines(lines, verdicts).select("user_id", "title_id", "rating")
+    return factorize_ratings(ratings, out_dir, **params)
 
 
 def factorize_events(spark: SparkSession, base_dir: str, schedule: str = "epoch", k: int = 4,

@@ -5,44 +5,30 @@
 
 ``read_ratings`` picks the layout from the path the way the original command line
 did: a ``.`` in the last path segment means CSV files, anything else (including a
-path ending in ``/``) a per-title folder. Invalid lines or files raise here; the
-whole-job functions quarantine them instead.
+path ending in ``/``) a per-title folder. Unless ``strict`` is off, the job that uses the
+ratings fails at an invalid line or file and names it; the whole-job functions quarantine
+them instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilefactor.sources.rating_lines import invalid_rating_lines, parse_rating_lines, read_rating_lines
-from tilefactor.sources.title_files import invalid_title_files, parse_title_files, read_title_folder
+from tilefactor.sources.rating_lines import parse_rating_lines, read_rating_lines
+from tilefactor.sources.title_files import judge_title_lines, parse_title_lines, read_title_lines
 
 FORMATS = ("auto", "csv", "files")
 
 
-class MalformedInputError(ValueError):
-    """The input holds lines or files that are not ratings."""
-
-
-def _require_valid(invalid: DataFrame, what: str) -> None:
-    bad = invalid.limit(3).collect()
-    if bad:
-        raise MalformedInputError(f"invalid {what}: {[tuple(r) for r in bad]}")
-
-
 def read_ratings_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Ratings from headerless CSV files; extra fields and blank lines are ignored."""
-    lines = read_rating_lines(spark, path)
-    if strict:
-        _require_valid(invalid_rating_lines(lines), "lines")
-    return parse_rating_lines(lines).select("user_id", "title_id", "rating")
+    return parse_rating_lines(read_rating_lines(spark, path), strict).select("user_id", "title_id", "rating")
 
 
 def read_ratings_grouped(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Ratings from a folder with one file per title; the title id comes from each header."""
-    files = read_title_folder(spark, path)
-    if strict:
-        _require_valid(invalid_title_files(files), "files")
-    return parse_title_files(files).select("user_id", "title_id", "rating")
+    lines = read_title_lines(spark, path)
+    return parse_title_lines(lines, judge_title_lines(lines).checkpoint(), strict).select("user_id", "title_id", "rating")
 
 
 def detect_format(path: str) -> str:
