@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tilefactor.llm.groups import free_names
 from tilefactor.llm.words import BY_PUNCTUATION, slices, word_hashes
 from tilefactor.sources.tables import read_table
 
@@ -23,25 +25,28 @@ SHARD = 4 << 20
 ADDED = ["n_words", "n_hit", "longest_hit", "items", "contaminated"]
 
 
-class TestPassages:
+class Passages(NamedTuple):
     """The windows of a block of benchmark items, sorted by length and words."""
 
-    __test__ = False
+    vocabulary: np.ndarray
+    by_size: dict[int, tuple[np.ndarray, list[list[str]], np.ndarray]]
 
-    def __init__(self, items: list[str | None], texts: list[str | None], window: int):
+    @classmethod
+    def of(cls, items: list[str | None], texts: list[str | None], window: int) -> Passages:
         words, first = word_hashes(pa.array(texts, pa.string()), BY_PUNCTUATION)
-        self.vocabulary, ids = np.unique(words, return_inverse=True)
+        vocabulary, ids = np.unique(words, return_inverse=True)
         found: dict[int, dict[bytes, set[str]]] = defaultdict(lambda: defaultdict(set))
         ids = (ids + 1).astype(">u4")
         for item, a, b in zip(items, first[:-1], first[1:], strict=True):
             size = int(min(window, b - a))
             for at in range(a, b - size + 1) if size else ():
                 found[size][ids[at:at + size].tobytes()].add(item)
-        self.by_size = {}
+        by_size = {}
         for size, windows in found.items():
             keys = sorted(windows)
-            self.by_size[size] = (np.array(keys, f"S{4 * size}"), [sorted(windows[k] - {None}) for k in keys],
-                                  np.unique([int.from_bytes(k[:4]) for k in keys]))
+            by_size[size] = (np.array(keys, f"S{4 * size}"), [sorted(windows[k] - {None}) for k in keys],
+                             np.unique([int.from_bytes(k[:4]) for k in keys]))
+        return cls(vocabulary, by_size)
 
     def numbers(self, words: np.ndarray) -> np.ndarray:
         """Each word's number in the benchmark, from 1; 0 for words that it lacks."""
@@ -88,11 +93,12 @@ def _longest_run(hit: np.ndarray) -> int:
 def _search(passages, text_at: int):
     """Task that adds the hits of one block of test passages to those in the last three columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Passages(*passages.value)
         for batch in batches:
             named = batch.rename_columns([f"c{k}" for k in range(batch.num_columns)])
             for part in slices(named, f"c{text_at}", SHARD):
                 words, first = word_hashes(part.column(text_at), BY_PUNCTUATION)
-                hit, items = passages.value.search(words, first)
+                hit, items = block.search(words, first)
                 *rest, _, hits, found = part.columns
                 hits, found = hits.to_pylist(), found.to_pylist()
                 for k, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
@@ -137,16 +143,17 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     spark = docs.sparkSession
     docs = docs.drop(*ADDED)
+    words, hits, held = free_names(docs.columns, "words", "hits", "held")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + int(size) // BLOCK
-    schema = T.StructType([*docs.schema.fields, T.StructField("_words", T.LongType()),
-                           T.StructField("_hits", T.BinaryType()), T.StructField("_items", T.ArrayType(T.StringType()))])
-    found = docs.select("*", F.lit(None).cast("long").alias("_words"), F.lit(None).cast("binary").alias("_hits"),
-                        F.array().cast("array<string>").alias("_items"))
+    schema = T.StructType([*docs.schema.fields, T.StructField(words, T.LongType()),
+                           T.StructField(hits, T.BinaryType()), T.StructField(held, T.ArrayType(T.StringType()))])
+    found = docs.select("*", F.lit(None).cast("long").alias(words), F.lit(None).cast("binary").alias(hits),
+                        F.array().cast("array<string>").alias(held))
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for block in range(blocks):
         rows = benchmark.where(part == block).select(F.col("item_id").cast("string"), F.col("text").cast("string")).collect()
-        passages = TestPassages([r[0] for r in rows], [r[1] for r in rows], window)
+        passages = tuple(Passages.of([r[0] for r in rows], [r[1] for r in rows], window))  # plain: workers may lack this module
         found = found.mapInArrow(_search(spark.sparkContext.broadcast(passages), docs.columns.index("text")), schema)
     kinds = [T.LongType(), T.LongType(), T.LongType(), T.ArrayType(T.StringType()), T.BooleanType()]
     return found.mapInArrow(_judge, T.StructType(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +51,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["word", "places", "training"])
 
 
-@dataclass
-class Vocabulary:
+class Vocabulary(NamedTuple):
     """Corpus counts that every task needs: frequent words and the totals of all words."""
 
     words: np.ndarray
@@ -163,7 +162,7 @@ def _contexts(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _train(vocabulary, table: np.ndarray):
     """Task that trains the model on its own texts and returns the parameters times its tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary.value
+        words = Vocabulary(*vocabulary.value)
         model, speed, draw = LogBilinear(table.copy()), np.full(table.shape, 1e-4), np.random.default_rng(2)
         noise = words.mass / words.mass.sum()
         tokens = 0
@@ -189,7 +188,7 @@ def train_model(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> Lo
 
     Further rounds start from the average. Only the averages reach the driver.
     """
-    words = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    words = texts.sparkSession.sparkContext.broadcast(tuple(vocabulary))
     model = LogBilinear.start(vocabulary.mass)
     for _ in range(rounds):
         mean = (texts.mapInArrow(_train(words, model.table), "slot int, value double, tokens double")
@@ -208,7 +207,7 @@ SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, base doub
 def _score(vocabulary, table: np.ndarray):
     """Task that scores whole texts but for the counts of rare words, which it lists."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary.value
+        known = Vocabulary(*vocabulary.value)
         # what a token gains over its base probability: its unit in this context against overall
         gains = LogBilinear(table).log10_table() + np.log10(known.norm / known.mass).astype(np.float32)
         logs = np.log10(known.counts + SMOOTHING)
@@ -262,7 +261,7 @@ def score_texts(docs: DataFrame, rounds: int = 2) -> DataFrame:
     vocabulary = build_vocabulary(counts)
     model = train_model(texts.where("not held_out").select("text"), vocabulary, rounds)
     path = scratch_path(spark, "scored-texts")
-    (texts.mapInArrow(_score(spark.sparkContext.broadcast(vocabulary), model.table), SCORED)
+    (texts.mapInArrow(_score(spark.sparkContext.broadcast(tuple(vocabulary)), model.table), SCORED)
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
     scored = spark.read.schema(SCORED + ", row long").parquet(path)
     rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))

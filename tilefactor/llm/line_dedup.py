@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tilefactor.config import shuffle_partitions
+from tilefactor.llm.groups import free_names
 from tilefactor.sources.tables import read_table
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
@@ -183,10 +184,10 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
     columns of these names. A null text counts as one empty line and stays null.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    maps = keep_bitmaps(docs, min_chars, min_documents).select(
-        F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.col("keep").alias("_keep"))
-    joined = (docs.join(maps, F.col("doc_id").cast("long").eqNullSafe(F.col("_doc"))
-                        & (F.xxhash64("text") == F.col("_key")), "left").drop("_doc", "_key"))
+    doc, key, keep = free_names(docs.columns, "doc", "key", "keep")
+    maps = keep_bitmaps(docs, min_chars, min_documents).toDF(doc, key, keep)
+    joined = (docs.join(maps, F.col("doc_id").cast("long").eqNullSafe(F.col(doc))
+                        & (F.xxhash64("text") == F.col(key)), "left").drop(doc, key))
     schema = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()),
                            T.StructField("n_dropped", T.LongType())])
     return joined.mapInArrow(_apply(docs.columns.index("text"), len(docs.columns)), schema)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tilefactor.config import scratch_path, shuffle_partitions
 from tilefactor.llm.graph import connected_components
+from tilefactor.llm.groups import free_names
 from tilefactor.llm.words import BY_PUNCTUATION, PRIME, U64, mix, shingle_hashes, slices, word_hashes
 from tilefactor.sources.tables import read_table
 
@@ -343,9 +344,10 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents with one row of each group left: that of the smallest doc_id."""
-    first = group_near_duplicates(docs, similarity).where("is_first").select(F.col("row").alias("_row"))
+    key, = free_names(docs.columns, "row")
+    first = group_near_duplicates(docs, similarity).where("is_first").select(F.col("row").alias(key))
     row = F.xxhash64(F.col("doc_id").cast("long"), "text")
-    return docs.withColumn("_row", row).join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return docs.withColumn(key, row).join(first, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

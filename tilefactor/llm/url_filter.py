@@ -34,22 +34,34 @@ def listed_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) ->
 
 
 def url_tokens(host: Column, path: Column) -> Column:
-    """At most eight tokens: the last labels of the host, what stands before them, and the first folders.
+    """Every label of the host, counted from its end, every folder or name of the path, and the file ending."""
+    labels = F.transform(F.reverse(F.split(host, r"\.")), lambda x, k: F.concat(F.lit("host"), k + 1, F.lit(":"), x))
+    names = F.transform(F.split(path, "/"), lambda x, k: F.concat(F.lit("path"), k, F.lit(":"), x))
+    ending = F.regexp_extract(path, r"\.([A-Za-z]{1,8})$", 1)
+    return F.array_sort(F.array_distinct(F.filter(
+        F.concat(labels, names, F.array(F.concat(F.lit("ending:"), F.lower(ending)))), lambda x: ~x.endswith(":"))))
+
+
+def _items(sets: DataFrame, min_support: float) -> DataFrame:
+    """Replace the tokens of URLs (tokens, ruled, urls) by `items`: frequent tokens, those always seen together as one.
 
-    So few tokens bound the combinations that a long, frequent URL could give.
+    Long URLs share many tokens, and each added token would double the combinations. Tokens
+    that stand in exactly the same judged URLs can't tell verdicts apart, so one name is
+    enough for them. There are at most as many items as `min_support` leaves room for.
     """
-    labels = F.split(host, r"\.")
-    label = lambda k: F.when(F.size(labels) >= k, F.concat(F.lit(f"host{k}:"), F.element_at(labels, -k)))
-    folders = F.split(path, "/")
-    folder = lambda k: F.when(F.size(folders) > k + 1, F.concat(F.lit(f"folder{k}:"), F.get(folders, F.lit(k))))
-    ending = F.regexp_extract(path, r"\.([A-Za-z]{1,8})$", 1)
-    return F.array_sort(F.array_compact(F.array(
-        label(1), label(2), label(3), label(4), folder(1), folder(2),
-        F.when(ending != "", F.concat(F.lit("ending:"), F.lower(ending))))))
+    judged = sets.where("ruled is not null")
+    least = max(2, min_support * (judged.agg(F.sum("urls")).first()[0] or 0))  # what one URL holds foretells nothing
+    where = F.sum(F.col("urls") * F.xxhash64("tokens", "ruled").cast("decimal(20,0)"))
+    names = (judged.select("tokens", "ruled", "urls", F.explode("tokens").alias("token")).groupBy("token")
+             .agg(F.sum("urls").alias("urls"), where.alias("where")).where(F.col("urls") >= least)
+             .groupBy("urls", "where").agg(F.collect_list("token").alias("token"))
+             .select(F.array_min("token").alias("item"), F.explode("token").alias("token")))
+    return (sets.select("tokens", "ruled", "urls", F.explode_outer("tokens").alias("token")).join(F.broadcast(names), "token", "left")
+            .groupBy("tokens", "ruled", "urls").agg(F.array_sort(F.collect_set("item")).alias("items")))
 
 
 def mine_rules(judged: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Token combinations that foretell a verdict, from rows of tokens and verdict.
+    """Token combinations that foretell a verdict, from rows of tokens (items of `_items`) and verdict.
 
     Returns tokens, verdict, confidence, support and post: the rarest of the tokens, under
     which an inverted index lists the combination.
@@ -74,7 +86,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, min_s
     """A verdict, allow or block, for every row of page_id and url.
 
     The longest listed rule decides. Its verdicts are also the labels from which FP-growth
-    mines token combinations, over all pages; they decide where no rule fits: the surest
+    mines token combinations from whole URLs, over all pages; they decide where no rule fits: the surest
     one whose tokens all occur, then the most frequent, then the longest. Without any, a
     URL is allowed. A null url, or one without `://`, has an empty host and path.
 
@@ -87,13 +99,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, min_s
                           url_tokens(F.col("host"), F.col("path")).alias("tokens"))
     verdict = F.coalesce(*(F.when(F.col("rule") == r, v) for r, v in rules), F.lit(None).cast("string"))
     known = known.withColumn("ruled", verdict)
-    mined = mine_rules(known.where("rule is not null").select("tokens", F.col("ruled").alias("verdict")),
-                       min_support, min_confidence)
     # equal token sets are judged once
-    sets = known.where("rule is null").select("tokens").distinct()
+    sets = _items(known.groupBy("tokens", "ruled").agg(F.count(F.lit(1)).alias("urls")).checkpoint(), min_support).checkpoint()
+    each = F.explode(F.sequence(F.lit(1).cast("long"), F.col("urls")))
+    mined = mine_rules(sets.where("ruled is not null").select(F.col("items").alias("tokens"), F.col("ruled").alias("verdict"), each),
+                       min_support, min_confidence)
     index = mined.select("post", F.col("tokens").alias("needed"), "verdict", "confidence", "support")
-    judged = (sets.select("tokens", F.explode("tokens").alias("post")).join(index, "post")
-              .where(F.size(F.array_except("needed", "tokens")) == 0).groupBy("tokens")
+    judged = (sets.where("ruled is null").select("tokens", "items", F.explode("items").alias("post")).join(index, "post")
+              .where(F.size(F.array_except("needed", "items")) == 0).groupBy("tokens")
               .agg(F.max(F.struct("confidence", "support", F.size("needed"), "verdict")).alias("best")))
     return (known.join(judged, (known.tokens == judged.tokens) & known.rule.isNull(), "left")
             .select("page_id", "host", "path", "rule",
