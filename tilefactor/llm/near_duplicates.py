@@ -32,6 +32,8 @@ CROWD = 512
 BLOCK = 256
 LARGEST = 4096
 BLOCK_BYTES = 8 << 20
+#: texts that are compared with all others of their two blocks at a time, which bounds memory
+STRIP = 256
 #: estimates this far below the wanted similarity are still verified (4 standard deviations)
 SLACK = 0.16
 #: partners that a text is verified with at first; each further turn allows twice as many
@@ -115,18 +117,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "row", "node", "signature", "bands"])
 
 
-def agreement(signatures: np.ndarray) -> np.ndarray:
-    """In how many places each two signatures agree."""
-    same = np.zeros((len(signatures), len(signatures)), np.uint8)
-    for column in np.ascontiguousarray(signatures.T):
-        same += column[:, None] == column[None, :]
+def agreement(signatures: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many places each of the signatures agrees with each of the others."""
+    same = np.zeros((len(signatures), len(others)), np.uint8)
+    for left, right in zip(np.ascontiguousarray(signatures.T), np.ascontiguousarray(others.T), strict=True):
+        same += left[:, None] == right[None, :]
     return same
 
 
 def likely_links(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
     """The strongest tree over all estimates of `least` or more: it joins what all such pairs would."""
     n = len(signatures)
-    same = agreement(signatures)
+    same = agreement(signatures, signatures)
     floor = max(least * signatures.shape[1], 1)
     links = []
     done = np.zeros(n, bool)
@@ -144,16 +146,20 @@ def likely_links(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
 def outside_links(signatures: np.ndarray, groups: np.ndarray, least: float, most: int,
                   tried: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Each text's closest `most` texts of other groups, from an estimate of `least` on, without `tried` pairs."""
-    n = len(signatures)
-    same = agreement(signatures)
-    same[groups[:, None] == groups[None, :]] = 0
-    if tried is not None:
-        same[tried] = 0
-    if n > most:
-        far = np.argpartition(same, n - most, 1)[:, :n - most]
-        np.put_along_axis(same, far, 0, 1)
-    left, right = np.nonzero(same >= max(1, least * signatures.shape[1]))
-    return sorted(set(zip(np.minimum(left, right).tolist(), np.maximum(left, right).tolist(), strict=True)))
+    n, pairs = len(signatures), set()
+    for start in range(0, n, STRIP):
+        rows = slice(start, start + STRIP)
+        same = agreement(signatures[rows], signatures)
+        same[groups[rows, None] == groups[None, :]] = 0
+        if tried is not None:
+            same[tried[rows]] = 0
+        if n > most:
+            far = np.argpartition(same, n - most, 1)[:, :n - most]
+            np.put_along_axis(same, far, 0, 1)
+        left, right = np.nonzero(same >= max(1, least * signatures.shape[1]))
+        left += start
+        pairs.update(zip(np.minimum(left, right).tolist(), np.maximum(left, right).tolist(), strict=True))
+    return sorted(pairs)
 
 
 def _families(least: float):
