@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from tilefactor.llm.language_model import UNITS, LogBilinear, document_scores, score_texts
+from tilefactor.llm.language_model import ENDINGS, LogBilinear, Trainer, document_scores, score_texts
 
 
 def tokens(text):
@@ -41,11 +41,24 @@ def test_rare_words_meet_their_counts_in_the_join(spark, monkeypatch):
 
 
 def test_unit_probabilities_add_up_to_one():
-    table = LogBilinear.start(np.arange(1.0, UNITS + 1)).log10_table()
-    assert np.allclose((10.0 ** table[::50, ::50].astype(float)).sum(-1), 1, atol=1e-4)
+    model = LogBilinear.start(np.arange(1.0, 200))
+    trainer = Trainer(model)
+    for _ in range(20):
+        trainer.step(np.random.default_rng(5).integers(0, 199, 500))
+    for before, last in ((3, 7), (ENDINGS, 150), (9, ENDINGS)):
+        stream = [model.log10(np.array([before, last, unit]))[0] for unit in range(199)]
+        assert math.isclose(sum(10 ** p for p in stream), 1, abs_tol=1e-4)
+
+
+def test_the_model_tells_words_of_one_ending_apart(spark):
+    rows = [(k, "red cats eat mats and old bats see rats", False) for k in range(400)]
+    rows += [(1000, "red cats eat mats", True), (1001, "red mats eat cats", True)]
+    scores = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert math.isclose(scores[1000].base_score, scores[1001].base_score)
+    assert scores[1000].score > scores[1001].score + 0.1
 
 
 def test_better_than_the_base_on_held_out_texts(spark, data_dir):
     rows = document_scores(spark, f"{data_dir}/sf0.01").where("held_out").collect()
     gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)
-    assert gain > 0.05
+    assert gain > 0.1

@@ -16,10 +16,12 @@ from tilefactor.sources.tables import read_table
 
 #: the word that ends every text; no other hash is drawn from so small a set
 END = 64
-#: words are grouped by their last two bytes into this many classes
+#: words without vectors of their own share those of their ending (the last two bytes), one of so many
 ENDINGS = 64
-#: output units: the ending classes, the end of a text, and the most frequent words
-UNITS = 256
+#: a word has its own vectors if it occurs over N^(2/3) / OWN times in N training tokens, so
+#: their number grows with the corpus; the most frequent MOST, about 200 MB of vectors, at the utmost
+OWN = 1024
+MOST = 1 << 20
 SIZE = 16
 SMOOTHING = 0.1
 #: words more frequent than one in so many go to every task, hence at most so many words
@@ -52,11 +54,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Vocabulary(NamedTuple):
-    """Corpus counts that every task needs: frequent words and the totals of all words."""
+    """Corpus counts that every task needs: frequent words and the totals of all words.
+
+    A unit is what the model predicts: an ending (for all words without a unit of their
+    own), the end of a text, or a word; words are numbered by falling frequency.
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    top: np.ndarray  # most frequent training words, sorted; each is a unit of its own
+    top: np.ndarray  # words that are units of their own, sorted
     top_units: np.ndarray
     mass: np.ndarray  # smoothed count of each unit
     total: int
@@ -80,123 +86,183 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     words, known = (np.asarray(frequent.column(c), np.int64) for c in ("word", "training"))
     order = np.argsort(words)
     words, known = words[order], known[order]
-    own = np.flatnonzero((known > 0) & (words != END))
-    own = np.sort(own[np.lexsort((words[own], -known[own]))][:UNITS - ENDINGS - 1])
-    mass = np.full(UNITS, SMOOTHING)
+    own = np.flatnonzero((known > total ** (2 / 3) / OWN) & (words != END))
+    own = own[np.lexsort((words[own], -known[own]))][:MOST]
+    mass = np.zeros(ENDINGS + 1 + len(own))
     classes = counts.where("training > 0").groupBy(F.col("word").bitwiseAND(ENDINGS - 1).alias("unit")).agg(
         F.sum(F.when(F.col("word") != END, F.col("training") + SMOOTHING)).alias("mass"))
     for unit, value in classes.collect():
         mass[unit] += value or 0
-    units = np.arange(ENDINGS + 1, ENDINGS + 1 + len(own))
     np.subtract.at(mass, words[own] & (ENDINGS - 1), known[own] + SMOOTHING)
-    mass[units] = known[own] + SMOOTHING
+    mass[ENDINGS + 1:] = known[own] + SMOOTHING
+    mass[:ENDINGS] = np.maximum(mass[:ENDINGS], 0) + SMOOTHING
     mass[ENDINGS] = known[words == END].sum() + SMOOTHING
-    return Vocabulary(words, known, words[own], units, np.maximum(mass, SMOOTHING), total,
-                      total + SMOOTHING * (distinct + 1))
+    order = np.argsort(words[own])
+    return Vocabulary(words, known, words[own][order], ENDINGS + 1 + order, mass, total, total + SMOOTHING * (distinct + 1))
 
 
 class LogBilinear:
     """Predicts a unit from the two before it: a linear map of their vectors, times the unit's own.
 
-    The parameters are one table: two context vectors, an output vector and a bias per unit.
+    Units are cut into classes, by their numbers and about as many as a class has members.
+    The model gives the probability of a class, times that of the unit within its class, so
+    a normalised probability takes two short sums instead of one over all units.
+
+    The parameters are one table: two context vectors, an output vector and a bias for each
+    unit, then for each class, whose context vectors stay unused.
     """
 
-    def __init__(self, table: np.ndarray):
-        self.table = table.astype(np.float32)
+    def __init__(self, table: np.ndarray, mass: np.ndarray):
+        self.mass = mass
+        self.members = int(np.ceil(np.sqrt(len(mass))))
+        self.units, self.groups = table[:len(mass)].copy(), table[len(mass):, 2 * SIZE:].copy()
 
     @classmethod
     def start(cls, mass: np.ndarray) -> LogBilinear:
-        table = np.random.default_rng(1).normal(0, 0.1, (len(mass), 3 * SIZE + 1))
-        table[:, -1] = np.log(mass / mass.sum())
-        return cls(table)
-
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        t = self.table
-        return t[:, :SIZE], t[:, SIZE:2 * SIZE], t[:, 2 * SIZE:3 * SIZE], t[:, -1]
-
-    def train(self, before: np.ndarray, last: np.ndarray, unit: np.ndarray, noise: np.ndarray,
-              speed: np.ndarray, draw: np.random.Generator, rate: float = 0.1) -> None:
-        """One step of noise-contrastive estimation with noise shared by the batch.
-
-        `speed` keeps the sum of squared gradients, which sets the step of each parameter.
-        """
-        far, near, out, bias = self.parts()
-        context = far[before] + near[last]
-        false = draw.choice(len(noise), NOISE, p=noise)
-        usual = np.log(NOISE * noise).astype(np.float32)
-        true = (context * out[unit]).sum(1) + bias[unit] - usual[unit]
-        wrong = context @ out[false].T + bias[false] - usual[false]
-        pull = 1 / (1 + np.exp(np.clip(true, -30, 30)))
-        push = 1 / (1 + np.exp(np.clip(-wrong, -30, 30)))
-        moved = pull[:, None] * out[unit] - push @ out[false]
-        gradient = np.zeros_like(self.table)
-        for column, where, amount in ((0, before, moved), (1, last, moved), (2, unit, pull[:, None] * context)):
-            cells = (where[:, None] * SIZE + np.arange(SIZE)).ravel()
-            gradient[:, column * SIZE:(column + 1) * SIZE] = np.bincount(
-                cells, amount.ravel(), len(noise) * SIZE).reshape(-1, SIZE)
-        np.subtract.at(gradient[:, 2 * SIZE:3 * SIZE], false, push.T @ context)
-        gradient[:, -1] = np.bincount(unit, pull, len(noise))
-        np.subtract.at(gradient[:, -1], false, push.sum(0))
-        gradient /= len(unit)
-        speed += gradient ** 2
-        self.table += rate * gradient / np.sqrt(speed + 1e-8)
-
-    def log10_table(self) -> np.ndarray:
-        """Normalised log10 probability of every unit after every two units."""
-        far, near, out, bias = self.parts()
-        table = np.empty((len(far), len(far), len(far)), np.float32)
-        for k, vector in enumerate(far):
-            scores = (vector + near) @ out.T + bias
-            scores -= scores.max(1, keepdims=True)
-            table[k] = (scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)
-        return table
-
-
-def _contexts(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The units two places and one place before; each text begins after two ends."""
-    last = np.concatenate([[ENDINGS], units[:-1]])
-    before = np.concatenate([[ENDINGS], last[:-1]])
-    return np.where(last == ENDINGS, ENDINGS, before), last
-
-
-def _train(vocabulary, table: np.ndarray):
-    """Task that trains the model on its own texts and returns the parameters times its tokens."""
+        """A model that predicts every unit by its share of all tokens."""
+        members = int(np.ceil(np.sqrt(len(mass))))
+        both = np.concatenate([mass, np.add.reduceat(mass, np.arange(0, len(mass), members))])
+        table = np.random.default_rng(1).normal(0, 0.3, (len(both), 3 * SIZE + 1)).astype(np.float32)
+        table[:, 2 * SIZE:-1] = 0
+        table[:, -1] = np.log(both / mass.sum())
+        return cls(table, mass)
+
+    def table(self) -> np.ndarray:
+        return np.concatenate([self.units, np.pad(self.groups, ((0, 0), (2 * SIZE, 0)))])
+
+    def log10(self, stream: np.ndarray) -> np.ndarray:
+        """Normalised log10 probability of each unit of the stream, but for the first two, after those before it."""
+        context, unit = _context(stream, self.units.take(stream, 0)), stream[2:]
+        group = unit // self.members
+        found = _log_share(context, self.groups, group)
+        order = np.argsort(group, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else ():
+            first = group[rows[0]] * self.members
+            out = self.units[first:first + self.members, 2 * SIZE:]
+            found[rows] += _log_share(context.take(rows, 0), out, unit[rows] - first)
+        return found / np.log(10)
+
+
+def _context(stream: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """What is expected at each place from the third on, and a one for the bias; a text begins after its END only."""
+    context = np.ones((len(stream) - 2, SIZE + 1), np.float32)
+    np.multiply(rows[:-2, :SIZE], (stream[1:-1] != ENDINGS)[:, None], out=context[:, :-1])
+    context[:, :-1] += rows[1:-1, SIZE:2 * SIZE]
+    return context
+
+
+def _log_share(context: np.ndarray, out: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    scores = context @ out.T
+    if max(scores.max(), -scores.min()) > 80:  # beyond, exp would leave the range of its type
+        scores -= scores.max(1, keepdims=True)
+    picked = scores[np.arange(len(chosen)), chosen].astype(np.float64)
+    return picked - np.log(np.exp(scores, out=scores) @ np.ones(len(out), np.float32))
+
+
+class Trainer:
+    """Noise-contrastive estimation of a model, with noise shared by each batch.
+
+    A true unit is told from units drawn by their share of all tokens, and so is its class.
+    """
+
+    def __init__(self, model: LogBilinear, rate: float = 0.1):
+        self.model, self.rate = model, rate
+        # sums of squared gradients set the step of each parameter
+        self.unit_speeds, self.group_speeds = np.ones_like(model.units), np.ones_like(model.groups)
+        self.draw = np.random.default_rng(2)
+        share = model.mass / model.mass.sum()
+        groups = np.add.reduceat(share, np.arange(0, len(share), model.members))
+        self.unit_noise, self.group_noise = (
+            (np.cumsum(p), np.log(NOISE * p).astype(np.float32)) for p in (share, groups))
+
+    def step(self, stream: np.ndarray) -> None:
+        """Learn to predict each unit of the stream, but for the first two, from those before it."""
+        model, unit = self.model, stream[2:]
+        rows = model.units.take(stream, 0)
+        context = _context(stream, rows)
+        false, gains, losses, moved = self._contrast(context, unit, rows[2:, 2 * SIZE:], model.units[:, 2 * SIZE:], self.unit_noise)
+        group = unit // model.members
+        false_group, group_gains, group_losses, group_moved = self._contrast(
+            context, group, model.groups.take(group, 0), model.groups, self.group_noise)
+        moved = (moved + group_moved)[:, :-1]
+        amounts = np.zeros((len(stream) + NOISE, rows.shape[1]), np.float32)
+        np.multiply(moved, (stream[1:-1] != ENDINGS)[:, None], out=amounts[:len(unit), :SIZE])
+        amounts[1:len(unit) + 1, SIZE:2 * SIZE] = moved
+        amounts[2:len(stream), 2 * SIZE:] = gains
+        amounts[len(stream):, 2 * SIZE:] = losses
+        self._move(model.units, self.unit_speeds, np.concatenate([stream, false]), amounts)
+        self._move(model.groups, self.group_speeds, np.concatenate([group, false_group]), np.concatenate([group_gains, group_losses]))
+
+    def _contrast(self, context: np.ndarray, true: np.ndarray, right: np.ndarray, out: np.ndarray, noise: tuple) -> tuple:
+        """The noise drawn, and gradients for the true outputs, the noise outputs and the contexts."""
+        upto, usual = noise
+        false = np.minimum(np.searchsorted(upto, self.draw.random(NOISE)), len(upto) - 1)
+        wrong = out[false]
+        pull = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", context, right) - usual[true], -30, 30)))[:, None]
+        push = 1 / (1 + np.exp(np.clip(usual[false] - context @ wrong.T, -30, 30)))
+        return false, pull * context, -(push.T @ context), pull * right - push @ wrong
+
+    def _move(self, part: np.ndarray, speeds: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+        order = np.argsort(rows)
+        rows = rows.take(order)
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        gradient, rows = np.add.reduceat(amounts.take(order, 0), first), rows[first]
+        speed = speeds.take(rows, 0) + gradient ** 2
+        speeds[rows] = speed
+        part[rows] += self.rate * gradient / np.sqrt(speed)
+
+
+def _runs(units: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The units in runs of at most `size`, each after the two units before it."""
+    stream = np.concatenate([[ENDINGS, ENDINGS], units])
+    for a in range(0, len(units), size):
+        yield stream[a:a + size + 2]
+
+
+PARAMETERS = [f"p{k}" for k in range(3 * SIZE + 1)]
+
+
+def _train(vocabulary, table):
+    """Task that trains the model on its own texts and returns its share of the change of each row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Vocabulary(*vocabulary.value)
-        model, speed, draw = LogBilinear(table.copy()), np.full(table.shape, 1e-4), np.random.default_rng(2)
-        noise = words.mass / words.mass.sum()
-        tokens = 0
+        model = LogBilinear(table.value, words.mass)
+        trainer = Trainer(model)
+        seen = np.zeros(len(words.mass))
         for batch in batches:
             for part in slices(batch, "text"):
                 units = words.units(_stream(part.column("text"))[0])
-                before, last = _contexts(units)
-                order = draw.permutation(len(units))
-                for a in range(0, len(units), BATCH):
-                    at = order[a:a + BATCH]
-                    model.train(before[at], last[at], units[at], noise, speed, draw)
-                tokens += len(units)
-        if tokens:
-            flat = model.table.ravel().astype(np.float64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(flat)), pa.int32()), pa.array(flat * tokens), pa.array(np.full(len(flat), float(tokens)))],
-                names=["slot", "value", "tokens"])
+                for run_of_units in _runs(units, BATCH):
+                    trainer.step(run_of_units)
+                seen += np.bincount(units, minlength=len(seen))
+        # A row counts by its own tokens here and by all tokens here, half each: a word found in few
+        # tasks neither loses what they learned nor keeps their view of how frequent it is.
+        groups = np.arange(0, len(seen), model.members)
+        seen, mass = (np.concatenate([x, np.add.reduceat(x, groups)]) for x in (seen, words.mass))
+        weight = (seen / mass + seen[:len(words.mass)].sum() / words.mass.sum()) / 2
+        change = (model.table() - table.value) * weight[:, None].astype(np.float32)
+        rows = np.flatnonzero(change.any(1))
+        for a in range(0, len(rows), 1 << 14):
+            at = rows[a:a + (1 << 14)]
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), *map(pa.array, np.ascontiguousarray(change[at].T))],
+                                             names=["unit", *PARAMETERS])
     return run
 
 
-def train_model(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> LogBilinear:
-    """Train on every text: each task on its own share, then the tasks' parameters are averaged.
+def train_model(texts: DataFrame, vocabulary: Vocabulary, rounds: int = 1) -> LogBilinear:
+    """Train on every text: each task on its own share, then the tasks' changes are averaged.
 
     Further rounds start from the average. Only the averages reach the driver.
     """
-    words = texts.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    context = texts.sparkSession.sparkContext
+    words = context.broadcast(tuple(vocabulary))
     model = LogBilinear.start(vocabulary.mass)
     for _ in range(rounds):
-        mean = (texts.mapInArrow(_train(words, model.table), "slot int, value double, tokens double")
-                .groupBy("slot").agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow())
-        if mean.num_rows:
-            table = np.zeros(model.table.size)
-            table[np.asarray(mean.column("slot"))] = np.asarray(mean.column("value"))
-            model = LogBilinear(table.reshape(model.table.shape))
+        change = (texts.mapInArrow(_train(words, context.broadcast(model.table())), "unit int, " + ", ".join(f"{p} float" for p in PARAMETERS))
+                  .groupBy("unit").agg(*(F.sum(p).cast("float").alias(p) for p in PARAMETERS)).toArrow())
+        table = model.table()
+        table[np.asarray(change.column("unit"))] += np.stack([np.asarray(change.column(p)) for p in PARAMETERS], 1)
+        model = LogBilinear(table, vocabulary.mass)
     return model
 
 
@@ -204,18 +270,20 @@ SCORED = ("doc_id long, held_out boolean, n_tokens long, n_known long, base doub
           "rare array<long>, times array<int>")
 
 
-def _score(vocabulary, table: np.ndarray):
+def _score(vocabulary, table):
     """Task that scores whole texts but for the counts of rare words, which it lists."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Vocabulary(*vocabulary.value)
-        # what a token gains over its base probability: its unit in this context against overall
-        gains = LogBilinear(table).log10_table() + np.log10(known.norm / known.mass).astype(np.float32)
+        model = LogBilinear(table.value, known.mass)
+        usual = np.log10(known.mass / known.norm)
         logs = np.log10(known.counts + SMOOTHING)
         for batch in batches:
             for part in slices(batch, "text"):
                 words, first = _stream(part.column("text"))
                 units = known.units(words)
-                gain = np.add.reduceat(gains[(*_contexts(units), units)].astype(np.float64), first[:-1])
+                # what a token gains over its base probability: its unit in this context against overall
+                gain = np.concatenate([model.log10(r) for r in _runs(units, 8 * BATCH)]) - usual[units]
+                gain = np.add.reduceat(gain, first[:-1])
                 at = np.minimum(np.searchsorted(known.words, words), max(0, len(known.words) - 1))
                 common = known.words[at] == words if len(known.words) else np.zeros(len(words), bool)
                 base = np.add.reduceat(np.where(common, logs[at], 0.0), first[:-1])
@@ -237,13 +305,15 @@ def _score(vocabulary, table: np.ndarray):
     return run
 
 
-def score_texts(docs: DataFrame, rounds: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, rounds: int = 1) -> DataFrame:
     """log10 probabilities of whole texts, for rows of doc_id, text and held_out.
 
     The model learns from rows where held_out is not true. Tokens are words between ASCII
     white space, A-Z in lower case, then one end; a null text counts as empty. base_score
     sums smoothed log10 frequencies. score multiplies the probability of a token's unit
-    given the two units before it (`LogBilinear`) by the word's share of its unit.
+    given the two units before it (`LogBilinear`) by the word's share of its unit. Words
+    frequent enough to learn from are units of their own, and share 1; rarer ones share
+    the unit of their ending.
 
     Words are counted in Spark over all rows. Frequent ones, at most four million by
     their share of all places, are broadcast; the rest meet their counts in a join.
@@ -261,7 +331,7 @@ def score_texts(docs: DataFrame, rounds: int = 2) -> DataFrame:
     vocabulary = build_vocabulary(counts)
     model = train_model(texts.where("not held_out").select("text"), vocabulary, rounds)
     path = scratch_path(spark, "scored-texts")
-    (texts.mapInArrow(_score(spark.sparkContext.broadcast(tuple(vocabulary)), model.table), SCORED)
+    (texts.mapInArrow(_score(*map(spark.sparkContext.broadcast, (tuple(vocabulary), model.table()))), SCORED)
      .withColumn("row", F.monotonically_increasing_id()).write.parquet(path))
     scored = spark.read.schema(SCORED + ", row long").parquet(path)
     rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r"))
