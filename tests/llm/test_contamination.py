@@ -5,7 +5,7 @@ import re
 
 from tilefactor.llm.contamination import find_contamination
 
-COLUMNS = ["doc_id", "n_words", "n_hit", "items", "contaminated"]
+COLUMNS = ["doc_id", "n_words", "n_hit", "items", "contaminated", "matches"]
 
 
 def words_of(text):
@@ -15,7 +15,7 @@ def words_of(text):
 def plain(docs, items, window=13):
     out = []
     for doc, text in docs:
-        words, hit, found = words_of(text), set(), set()
+        words, hit, found = words_of(text), set(), {}
         for item, passage in items:
             test = words_of(passage)
             size = min(window, len(test))
@@ -23,8 +23,14 @@ def plain(docs, items, window=13):
             for at in range(len(words) - size + 1):
                 if tuple(words[at:at + size]) in windows:
                     hit.update(range(at, at + size))
-                    found |= {str(item)} - {"None"}
-        out.append((doc, len(words), len(hit), sorted(found), len(hit) > 0 and 20 * len(hit) >= len(words)))
+                    for place in (k for k in range(len(test) - size + 1) if test[k:k + size] == words[at:at + size]):
+                        length = size
+                        while words[at + length:at + length + 1] == test[place + length:place + length + 1] != []:
+                            length += 1
+                        found.setdefault(str(item), []).append((-length, at, place))
+        found.pop("None", None)
+        best = [(item, at, place, -length) for item, (length, at, place) in sorted((i, min(m)) for i, m in found.items())]
+        out.append((doc, len(words), len(hit), sorted(found), len(hit) > 0 and 20 * len(hit) >= len(words), best))
     return out
 
 
@@ -32,7 +38,8 @@ def check(spark, docs, items):
     documents = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, items string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = find_contamination(documents, benchmark).select(*COLUMNS).collect()
-    assert sorted(map(tuple, found), key=repr) == sorted(plain(docs, items), key=repr)
+    found = [(*r[:-1], [tuple(m) for m in r.matches]) for r in found]
+    assert sorted(found, key=repr) == sorted(plain(docs, items), key=repr)
 
 
 def test_random_texts_with_planted_passages(spark):
@@ -44,6 +51,14 @@ def test_random_texts_with_planted_passages(spark):
     check(spark, docs, items)
 
 
+def test_blocks_of_a_large_benchmark(spark, monkeypatch):
+    monkeypatch.setattr("tilefactor.llm.contamination.BLOCK", 300)
+    monkeypatch.setattr("tilefactor.llm.contamination.PAIRS", 3)
+    rng = random.Random(4)
+    text = lambda n: " ".join(rng.choice("a b c".split()) for _ in range(n))
+    check(spark, [(k, text(40)) for k in range(9)], [(k % 11, text(rng.choice([2, 14, 30]))) for k in range(14)])
+
+
 def test_odd_rows(spark):
     long = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi"
     docs = [(1, None), (2, ""), (None, long), (3, "!?"), (4, long), (4, long), (5, "filler " * 50_000 + long),
