@@ -356,3 +356,32 @@ def test_progress_callback_sees_every_epoch(spark):
                 track_loss=True, on_epoch=lambda epoch, loss: seen.append((epoch, loss)))
     assert seen == model.losses
     assert [e for e, _ in seen] == [-1, 0, 1, 2]
+
+
+@pytest.mark.parametrize("part_rows", [1, 7, 1 << 18])
+def test_parts_keep_order_and_whole_cells(monkeypatch, part_rows):
+    import pyarrow as pa
+
+    from tilefactor.operators import sgd
+    rng = np.random.default_rng(8)
+    rows = np.array(sorted(map(tuple, rng.integers(0, 6, (300, 3)).tolist())))
+    cuts = [0, *sorted(rng.choice(np.arange(1, 300), 20, replace=False).tolist()), 300]
+    packed = [{"piece": at, **{c: rows[at:end, k].tolist() for k, c in enumerate(("i", "j", "rating"))}}
+              for at, end in zip(cuts, cuts[1:])]
+    rng.shuffle(packed)
+    monkeypatch.setattr(sgd, "PART_ROWS", part_rows)
+    parts = [np.stack(part, axis=1) for part in sgd._parts(pa.Table.from_pylist(packed))]
+    np.testing.assert_array_equal(np.concatenate(parts), rows)
+    assert all((a[-1, :2] != b[0, :2]).any() for a, b in zip(parts, parts[1:]))
+    assert len(parts) == 1 or part_rows < 300
+
+
+def test_no_task_sorts_or_holds_single_ratings_of_a_block(spark, monkeypatch):
+    monkeypatch.setattr(training, "SORTED_ROWS", 40)
+    rows = odd_rows()
+    prepared = prepare_ratings(tiny(spark, rows), 2)
+    assert prepared.cells.count() < len(rows) / 10
+    assert prepared.cells.agg(F.max(F.size("rating"))).first()[0] < len(rows) / 4
+    model = fit(None, k=2, d=2, epochs=2, beta=0.6, lam=0.1, schedule="update", prepared=prepared)
+    assert_vectors_close(vectors(model), serial_sgd(rows, k=2, d=2, epochs=2, beta=0.6, lam=0.1, schedule="update"))
+    prepared.release()

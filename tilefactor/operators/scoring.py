@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tilefactor.config import broadcast_byte_limit
 from tilefactor.functions.vectors import dot
@@ -24,13 +25,15 @@ def _maybe_broadcast(df: DataFrame, rows: int, k: int) -> DataFrame:
 
 def cell_loss(cells: DataFrame, factors: DataFrame, m: int, n: int,
               duplicates: str = "each", k: int | None = None) -> float:
-    """Sum of squared residuals of ``cells (i, j, rating)`` under a factor table.
+    """Sum of squared residuals of ``cells (i, j, rating)``, packed in arrays or not, under a factor table.
 
     ``duplicates="each"`` counts every rating row as its own term, as training
     does. ``duplicates="sum"`` first sums the c ratings of a cell to S and adds
     ``c * (S - w.h)^2``, the figure the original loss report produced.
     """
     k = k or factors.agg(F.max(F.size("vec"))).first()[0] or 0
+    if isinstance(cells.schema["rating"].dataType, ArrayType):
+        cells = cells.select(F.inline(F.arrays_zip("i", "j", "rating")))
     w = factors.where(F.col("t") == 0).select(F.col("idx").alias("i"), F.col("vec").alias("w"))
     h = factors.where(F.col("t") == 1).select(F.col("idx").alias("j"), F.col("vec").alias("h"))
     if duplicates == "sum":

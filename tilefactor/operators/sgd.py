@@ -5,6 +5,9 @@ vectors the previous one wrote), so a tile is the unit of work of one task. The
 tile's ratings and the factor vectors of its users and titles are brought
 together by a cogroup on the block number; both sides are placed with
 ``repartitionById`` so block b is exactly partition b and no block shares a task.
+Ratings are sorted once, in many small tasks, and packed some thousands to a row. A
+tile's task then trains one part of them after the other, so beside the packed
+ratings and the vectors it only needs memory for one part.
 
 Update rule for a rating v of user i and title j at learning rate eps::
 
@@ -19,7 +22,7 @@ order feeds the per-update learning rate.
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -68,6 +71,10 @@ def sgd_tile(i: np.ndarray, j: np.ndarray, v: np.ndarray, w: list, h: list,
         w[a] = nw
 
 
+# Updates that are Python numbers at a time, which take several times the memory of NumPy's.
+LISTED = 1 << 16
+
+
 def update_levels(i: np.ndarray, j: np.ndarray, n_users: int, n_titles: int) -> np.ndarray:
     """Level of each update: one more than the latest earlier update sharing its user or title.
 
@@ -77,13 +84,16 @@ def update_levels(i: np.ndarray, j: np.ndarray, n_users: int, n_titles: int) ->
     """
     last_user = [0] * n_users
     last_title = [0] * n_titles
-    levels = [0] * len(i)
-    for t, (a, b) in enumerate(zip(i.tolist(), j.tolist())):
-        level = (last_user[a] if last_user[a] > last_title[b] else last_title[b]) + 1
-        last_user[a] = level
-        last_title[b] = level
-        levels[t] = level
-    return np.asarray(levels, dtype=np.int64)
+    levels = np.zeros(len(i), np.int64)
+    for lo in range(0, len(i), LISTED):
+        some = []
+        for a, b in zip(i[lo:lo + LISTED].tolist(), j[lo:lo + LISTED].tolist()):
+            level = (last_user[a] if last_user[a] > last_title[b] else last_title[b]) + 1
+            last_user[a] = level
+            last_title[b] = level
+            some.append(level)
+        levels[lo:lo + LISTED] = some
+    return levels
 
 
 # One vectorized level costs about as much as this many updates of the scalar loop.
@@ -190,19 +200,96 @@ def _list_column(values: np.ndarray, k: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values.reshape(-1), type=pa.float64()))
 
 
-def _tile(ratings: pa.Table, factors: pa.Table) -> tuple:
-    """A tile's ratings in visiting order, as rows of its users and titles, and where those stand in ``factors``."""
+# Ratings that a task packs at a time.
+PACKED_ROWS = 1 << 18
+
+
+def _packed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """The ratings of each tile as one row; they keep their order."""
+    ratings = pa.Table.from_batches(batches).combine_chunks()
+    block, stratum, *sides = (ratings.column(c).to_numpy() for c in ("block", "stratum", "i", "j", "rating"))
+    order = np.lexsort((stratum, block))
+    block, stratum = block[order], stratum[order]
+    starts = np.concatenate([[0], np.flatnonzero(np.diff(block) | np.diff(stratum)) + 1])
+    ends = pa.array(np.append(starts, len(order)), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(block[starts]), pa.array(stratum[starts]),
+         *(pa.ListArray.from_arrays(ends, pa.array(side[order])) for side in sides)],
+        names=["block", "stratum", "i", "j", "rating"])
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += batch.num_rows
+        if held >= PACKED_ROWS:
+            yield _packed(waiting)
+            waiting, held = [], 0
+    if held:
+        yield _packed(waiting)
+
+
+def pack_tiles(tiled: DataFrame, m: int, parts: int, index_type: str = "bigint") -> DataFrame:
+    """The ratings of every tile in visiting order, as rows of arrays ``i``, ``j`` and ``rating``.
+
+    ``tiled`` holds (block, stratum, i, j, rating) with ``i`` below ``m``. Each of ``parts``
+    tasks sorts the ratings of as many neighbouring users. ``piece`` ascends in visiting order.
+    """
+    columns = [F.col(c).cast(index_type).alias(c) if c in "ij" else F.col(c) for c in ("block", "stratum", "i", "j", "rating")]
+    part = F.call_function("div", F.col("i") * F.lit(parts).cast("long"), F.lit(m).cast("long")).cast("int")
+    return (tiled.select(columns).repartitionById(parts, part).sortWithinPartitions("i", "j", "rating")
+            .mapInArrow(_pack, f"block int, stratum int, i array<{index_type}>, j array<{index_type}>, rating array<double>")
+            .withColumn("piece", F.monotonically_increasing_id()))
+
+
+# Ratings of a tile that are trained or scored at a time.
+PART_ROWS = 1 << 20
+
+
+def _parts(ratings: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """i, j and rating of a tile's packed ratings in visiting order, about ``PART_ROWS`` at a time.
+
+    The ratings of one cell are never parted.
+    """
+    rows = []
+    for batch in ratings.to_batches():
+        sides = [batch.column(c) for c in ("i", "j", "rating")]
+        rows += [(piece, [side.slice(r, 1).flatten().to_numpy() for side in sides])
+                 for r, piece in enumerate(batch.column("piece").to_pylist())]
+    rows.sort(key=lambda row: row[0])
+    waiting, held = [], 0
+    for at, (_, row) in enumerate(rows, 1):
+        waiting.append(row)
+        held += len(row[0])
+        if held < PART_ROWS and at < len(rows):
+            continue
+        i, j, v = (np.concatenate(side) for side in zip(*waiting))
+        cut = len(i)
+        if at < len(rows):
+            earlier = np.flatnonzero((i != i[-1]) | (j != j[-1]))
+            cut = earlier[-1] + 1 if len(earlier) else 0
+        if cut:
+            yield i[:cut], j[:cut], v[:cut]
+        waiting, held = [[i[cut:], j[cut:], v[cut:]]], 0
+
+
+def _finder(factors: pa.Table):
+    """Function that gives the distinct users or titles of some ratings as rows of ``factors``, and each rating's among them."""
     t = factors.column("t").to_numpy(zero_copy_only=False)
     idx = factors.column("idx").to_numpy(zero_copy_only=False)
     sides = []
     for side in (USER, TITLE):
-        rows = np.nonzero(t == side)[0]
-        sides.append(rows[np.argsort(idx[rows], kind="stable")])
-    ri, rj, rv = (ratings.column(c).to_numpy(zero_copy_only=False) for c in ("i", "j", "rating"))
-    order = np.lexsort((rv, rj, ri))
-    users, titles = sides
-    return (np.searchsorted(idx[users], ri[order]), np.searchsorted(idx[titles], rj[order]),
-            rv[order].astype(np.float64), users, titles)
+        rows = np.flatnonzero(t == side)
+        rows = rows[np.argsort(idx[rows], kind="stable")]
+        sides.append((rows, idx[rows]))
+
+    def find(side: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, known = sides[side]
+        distinct, number = np.unique(ids, return_inverse=True)
+        return rows[np.searchsorted(known, distinct)], number
+
+    return find
 
 
 def make_kernel(k: int, lam: float, rate: float | None, epoch: int, nnz: int, beta: float,
@@ -218,17 +305,19 @@ def make_kernel(k: int, lam: float, rate: float | None, epoch: int, nnz: int, be
         cnt = factors.column("cnt").to_numpy(zero_copy_only=False)
         vecs = _vectors(factors, k) if factors.num_rows else np.zeros((0, k))
         if ratings.num_rows:
-            a, b, v, users, titles = _tile(ratings, factors)
-            reg_w = 2 * (lam / cnt[users].astype(np.float64))
-            reg_h = 2 * (lam / cnt[titles].astype(np.float64))
-            if rate is None:
-                rates = (1000.0 + epoch * nnz + np.arange(len(a), dtype=np.float64)) ** (-beta)
-            else:
-                rates = float(rate)
-            w, h = vecs[users], vecs[titles]
-            sgd_tile_batched(a, b, v, w, h, reg_w, reg_h, rates, tile_levels(a, b))
-            vecs = vecs.copy()
-            vecs[users], vecs[titles] = w, h
+            vecs, find, done = vecs.copy(), _finder(factors), 0
+            for i, j, v in _parts(ratings):
+                (users, a), (titles, b) = find(USER, i), find(TITLE, j)
+                reg_w = 2 * (lam / cnt[users].astype(np.float64))
+                reg_h = 2 * (lam / cnt[titles].astype(np.float64))
+                if rate is None:
+                    rates = (1000.0 + epoch * nnz + np.arange(done, done + len(a), dtype=np.float64)) ** (-beta)
+                else:
+                    rates = float(rate)
+                w, h = vecs[users], vecs[titles]
+                sgd_tile_batched(a, b, v, w, h, reg_w, reg_h, rates, tile_levels(a, b))
+                vecs[users], vecs[titles] = w, h
+                done += len(a)
             if check_finite and not np.isfinite(vecs).all():
                 raise NonFiniteFactorError(
                     f"a factor became NaN or infinite in epoch {epoch}; lower the learning rate")
@@ -238,27 +327,22 @@ def make_kernel(k: int, lam: float, rate: float | None, epoch: int, nnz: int, be
     return kernel
 
 
-# Ratings whose vectors are gathered at a time when a tile's loss is measured.
-LOSS_ROWS = 1 << 18
-
-
 def make_loss_kernel(k: int, duplicates: str):
     """Arrow cogroup function that returns a tile's share of the loss (see ``scoring.cell_loss``)."""
 
     def kernel(ratings: pa.Table, factors: pa.Table) -> pa.Table:
         loss = 0.0
         if ratings.num_rows:
-            a, b, v, users, titles = _tile(ratings, factors)
-            vecs = _vectors(factors, k)
-            times = np.ones(len(a))
-            if duplicates == "sum":  # a cell's ratings are neighbours in visiting order
-                first = np.flatnonzero(np.concatenate([[True], (np.diff(a) != 0) | (np.diff(b) != 0)]))
-                times = np.diff(np.append(first, len(a))).astype(np.float64)
-                a, b, v = a[first], b[first], np.add.reduceat(v, first)
-            for lo in range(0, len(a), LOSS_ROWS):
-                at = slice(lo, lo + LOSS_ROWS)
-                miss = v[at] - np.einsum("rf,rf->r", vecs[users[a[at]]], vecs[titles[b[at]]])
-                loss += float((times[at] * miss * miss).sum())
+            vecs, find = _vectors(factors, k), _finder(factors)
+            for i, j, v in _parts(ratings):
+                times = 1.0
+                if duplicates == "sum":  # a cell's ratings are neighbours in visiting order
+                    first = np.flatnonzero(np.concatenate([[True], (np.diff(i) != 0) | (np.diff(j) != 0)]))
+                    times = np.diff(np.append(first, len(i))).astype(np.float64)
+                    i, j, v = i[first], j[first], np.add.reduceat(v, first)
+                (users, a), (titles, b) = find(USER, i), find(TITLE, j)
+                miss = v - np.einsum("rf,rf->r", vecs[users[a]], vecs[titles[b]])
+                loss += float((times * miss * miss).sum())
         return pa.table({"loss": pa.array([loss], pa.float64())})
 
     return kernel
@@ -277,7 +361,7 @@ def keyed_factors(factors: DataFrame, d: int, stratum: int) -> DataFrame:
 
 def _meet(cells: DataFrame, factors: DataFrame, d: int, stratum: int, placed: bool):
     """The ratings of each tile of ``stratum`` together with its users' and titles' vectors."""
-    ratings = cells.where(F.col("stratum") == stratum).select("block", "i", "j", "rating")
+    ratings = cells.where(F.col("stratum") == stratum).select("block", "piece", "i", "j", "rating")
     if not placed:
         ratings = ratings.repartitionById(d, "block")
     keyed = keyed_factors(factors, d, stratum).select("block", "t", "idx", "cnt", "vec")
@@ -288,7 +372,7 @@ def sgd_stratum(cells: DataFrame, factors: DataFrame, d: int, stratum: int, kern
                 placed: bool = True) -> DataFrame:
     """Train every tile of ``stratum``; returns all factor rows, touched or not.
 
-    ``cells`` holds (block, stratum, i, j, rating). When ``placed``, it is already
+    ``cells`` is the result of ``pack_tiles``. When ``placed``, it is already
     partitioned with ``repartitionById(d, "block")`` and the ratings side needs no
     exchange; otherwise the stratum's ratings are placed by block here.
     """
