@@ -40,6 +40,15 @@ def test_pages_without_articles_lose_what_the_nearest_page_shares(spark):
     assert found[0] == found[10]
 
 
+def test_pages_with_articles_are_compared_too(spark):
+    page = lambda k: (f"<div>{NOTICE}</div><h1>Headline {k}</h1><article><p>Shared by both</p><p>Text of page {k} that no other page"
+                      f" has, longer than all that the two share</p></article><div>Imprint</div>")
+    found = texts(spark, [(k, f"http://a.com/x/{k}", page(k)) for k in range(3)] + [(9, "http://b.com/", page(9))])
+    text = "Shared by both Text of page {} that no other page has, longer than all that the two share"
+    assert [found[k] for k in range(3)] == [f"Headline {k} {text.format(k)}" for k in range(3)]
+    assert found[9] == text.format(9)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "no address", ""), (3, "http://a.com", "plain text"), (3, "http://a.com", "plain text"),
             (None, "http://a.com/b", "<article>" + "<p>word</p>" * 30_000), (4, "http://a.com/c", "<nav>never closed <p>x"), (5, None, "<a <b")]

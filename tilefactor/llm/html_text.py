@@ -52,14 +52,14 @@ def named_aside(attributes: str, inside: bool) -> bool:
     return False
 
 
-def page_lines(html: str) -> tuple[list[str], list[str]]:
-    """Lines of text of the page's article, and lines outside one, in page order.
+def marked_lines(html: str) -> list[tuple[str, bool]]:
+    """Lines of text in page order, and whether each stands in the page's article.
 
     A line is the text between two block elements. Elements that hold menus, forms,
     adverts and the like, by their kind or name, are left out with all they hold. A page
     header is one only outside the article.
     """
-    lines: dict[bool, list[str]] = {True: [], False: []}
+    lines: list[tuple[str, bool]] = []
     opened: list[str] = []
     aside = main = 0  # how many open elements there are around the first such one, and it
     text: list[str] = []
@@ -69,7 +69,7 @@ def page_lines(html: str) -> tuple[list[str], list[str]]:
         line = " ".join(unescape("".join(text)).split())
         text.clear()
         if line:
-            lines[bool(main)].append(line)
+            lines.append((line, bool(main)))
 
     for tag in TAG.finditer(html):
         if not aside:
@@ -100,10 +100,16 @@ def page_lines(html: str) -> tuple[list[str], list[str]]:
     if not aside:
         text.append(html[at:])
         flush()
-    return lines[True], lines[False]
+    return lines
+
+
+def page_lines(html: str) -> tuple[list[str], list[str]]:
+    """Lines of text of the page's article, and lines outside one, in page order."""
+    lines = marked_lines(html)
+    return [line for line, inside in lines if inside], [line for line, inside in lines if not inside]
 
 
-def shared_lines(lines: list[str], other: list[str]) -> set[int]:
+def shared_lines(lines: list, other: list) -> set[int]:
     """Places in `lines` of a longest common subsequence with `other`.
 
     The n-th copy of a line only matches the n-th copy in the other page, which makes the
@@ -130,20 +136,27 @@ def shared_lines(lines: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def without_shared(lines: list[str], other: list[str]) -> list[str]:
-    """The lines that the other page lacks; all of them if the two are mostly copies."""
+def corrected_lines(lines: list, sizes: list[int], inside: list[bool], other: list) -> list[int]:
+    """Places of lines outside an article for which the other page tells more than the markup does.
+
+    By its markup alone, a page's text is its article or, without one, all of it. On a page
+    without an article, lines that the other page has too are no main text. Beside an
+    article, lines that the other page lacks are. Pages that are mostly copies tell nothing.
+    """
     shared = shared_lines(lines, other)
-    if 2 * sum(len(lines[k]) for k in shared) > sum(map(len, lines)):
-        return lines
-    return [line for k, line in enumerate(lines) if k not in shared]
+    if 2 * sum(sizes[k] for k in shared) > sum(sizes):
+        return []
+    marked = any(inside)
+    return [k for k in range(len(lines)) if not inside[k] and (k in shared) != marked]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parsed = [page_lines(html or "") for html in batch.column("html").to_pylist()]
+        parsed = [marked_lines(html or "") for html in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:4], *(pa.array([p[k] for p in parsed], pa.list_(pa.string())) for k in range(2))],
-            names=["page_id", "url", "host", "path", "article", "loose"])
+            [*batch.columns[:4], *(pa.array([[line[k] for line in page] for page in parsed], pa.list_(kind))
+                                   for k, kind in enumerate((pa.string(), pa.bool_())))],
+            names=["page_id", "url", "host", "path", "lines", "inside"])
 
 
 def _nearer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,40 +184,46 @@ def nearest_pages(pages: DataFrame) -> DataFrame:
             .mapInArrow(_nearer, "row long, partner long"))
 
 
-def _subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lines, others = batch.column("loose").to_pylist(), batch.column("other").to_pylist()
-        texts = [" ".join(without_shared(own, other or [])) for own, other in zip(lines, others, strict=True)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+        places = [corrected_lines(*page) for page in zip(*(batch.column(c).to_pylist() for c in ("prints", "sizes", "inside", "other")),
+                                                         strict=True)]
+        found = pa.RecordBatch.from_arrays([batch.column("row"), pa.array(places, pa.list_(pa.int32()))], names=["row", "places"])
+        yield found.filter(pa.array([bool(p) for p in places], pa.bool_()))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of every row of page_id, url and html: page_id, url and text.
 
-    Text marked up as an article stays whole, and all else on its page goes. Other pages
-    are sorted by host and path, and each is paired with the neighbour on its host whose
-    path begins most alike. Their lines are aligned by the longest common subsequence, and
-    those that both have are deleted, as menus and notices are. If over half of the text
-    is shared, the two are copies and nothing is deleted.
+    All pages are sorted by host and path, and each is paired with the neighbour on its
+    host whose path begins most alike. Their lines are aligned by the longest common
+    subsequence, and those that both have are deleted, as menus and notices are. If over
+    half of the text is shared, the two are copies and nothing is deleted. A check by the
+    markup follows: what stands in an article stays, even if another page has it too.
+    Beside an article, only lines that the neighbour is known to lack stay.
 
     White space inside a line becomes one space, lines are joined by one. A null or empty
-    page gives an empty text; a page without a host has no partner.
+    page gives an empty text; a page without a host has no partner. Pages are compared by
+    fingerprints of their lines, so texts only move where the comparison changes many.
     """
     spark = pages.sparkSession
     host, path = url_parts(F.col("url"))
-    schema = "page_id long, url string, host string, path string, article array<string>, loose array<string>"
-    stored = scratch_path(spark, "page-lines")
+    schema = "page_id long, url string, host string, path string, lines array<string>, inside array<boolean>"
+    stored, corrected = scratch_path(spark, "page-lines"), scratch_path(spark, "page-corrections")
     (pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), path.alias("path"), "html")
      .mapInArrow(_parse, schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(stored))
     lines = spark.read.schema(f"{schema}, row long").parquet(stored)
-    marked = F.size("article") > 0
-    plain = lines.where(~marked & (F.size("loose") > 0)).select("row", "page_id", "url", "host", "path", "loose")
-    partners = nearest_pages(plain.where("host <> ''"))
-    others = plain.select(F.col("row").alias("partner"), F.col("loose").alias("other"))
-    compared = (plain.join(partners, "row", "left").join(others, "partner", "left")
-                .select("page_id", "url", "loose", "other").mapInArrow(_subtract, "page_id long, url string, text string"))
-    return (lines.where(marked | (F.size("loose") == 0)).select("page_id", "url", F.array_join("article", " ").alias("text"))
-            .union(compared))
+    prints = lines.where((F.size("lines") > 0) & (F.col("host") != "")).select(
+        "row", "host", "path", "inside", F.transform("lines", lambda line: F.xxhash64(line)).alias("prints"),
+        F.transform("lines", F.char_length).alias("sizes"))
+    others = prints.select(F.col("row").alias("partner"), F.col("prints").alias("other"))
+    (prints.join(nearest_pages(prints), "row").join(others, "partner").select("row", "prints", "sizes", "inside", "other")
+     .mapInArrow(_correct, "row long, places array<int>").write.parquet(corrected))
+    places = F.coalesce("places", F.array().cast("array<int>"))
+    marked = F.array_contains("inside", True)
+    kept = F.filter("lines", lambda line, k: (F.get("inside", k) | ~marked) != F.array_contains(places, k))
+    return (lines.join(spark.read.schema("row long, places array<int>").parquet(corrected), "row", "left")
+            .select("page_id", "url", F.array_join(kept, " ").alias("text")))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
