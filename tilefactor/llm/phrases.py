@@ -78,8 +78,13 @@ def _likely_runs(words: np.ndarray, pieces: np.ndarray, language: np.ndarray, ma
 def _count_runs(size: int, marks):
     """Task that counts the fingerprints of word runs of one length, chunk by chunk."""
     def count(prints: list[np.ndarray]) -> pa.RecordBatch:
-        keys, times = np.unique(np.concatenate(prints), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times, pa.int64())], names=["run", "times"])
+        runs = np.concatenate(prints)
+        prints.clear()  # np.unique would hold a copy more
+        runs.sort()
+        new = np.ones(len(runs) + 1, bool)
+        np.not_equal(runs[1:], runs[:-1], out=new[1:-1])
+        times = np.diff(np.flatnonzero(new))
+        return pa.RecordBatch.from_arrays([pa.array(runs[new[:-1]].view(np.int64)), pa.array(times, pa.int64())], names=["run", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, held = [], 0
