@@ -350,6 +350,23 @@ def test_a_hot_title_does_not_hold_up_the_rest_of_its_tile():
     assert narrow(tile_levels(a, b)) < 1.1 * hot < narrow(update_levels(a, b, 4000, 500)) / 2
 
 
+def test_finding_levels_is_quick_where_most_titles_are_heavy():
+    from time import perf_counter
+
+    from tilefactor.operators.sgd import sgd_tile, tile_levels
+    rng = np.random.default_rng(2)
+    n = 60_000
+    a, b = (np.minimum(rng.zipf(1.5, n), 2000) - 1 for _ in range(2))
+    order = np.lexsort((b, a))
+    a, b, ones = a[order], b[order], np.ones(n)
+    start = perf_counter()
+    levels = tile_levels(a, b)
+    found = perf_counter()
+    sgd_tile(a, b, ones, [[0.1] * 4] * 2000, [[0.1] * 4] * 2000, [0.1] * 2000, [0.1] * 2000, 0.001)
+    assert found - start < 2 * (perf_counter() - found)
+    assert len(np.unique(levels)) == n
+
+
 def test_progress_callback_sees_every_epoch(spark):
     seen = []
     model = fit(tiny(spark), k=2, d=2, epochs=3, beta=0.6, lam=0.1, schedule="update",
