@@ -5,6 +5,8 @@ import subprocess
 import sys
 import tempfile
 
+from tilefactor.llm.workers import tidy
+
 JOB = """
 import sys
 library, checkpoints = sys.argv[1:]
@@ -42,3 +44,21 @@ def test_workers_without_the_library():
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "job.py", root, away], cwd=away, env=env, capture_output=True, text=True, timeout=600)
     assert "all ran" in done.stdout, done.stderr[-4000:]
+
+
+def resident():
+    with open("/proc/self/statm") as file:
+        return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+
+def test_a_task_returns_its_memory():
+    held = []
+
+    def greedy(batches):
+        parts = [bytes(40_000) for _ in range(5000)]
+        held.append(parts[-1])  # what lies below it is free, but not returned by itself
+        yield from batches
+
+    before = resident()
+    assert list(tidy(greedy)(iter([1, 2]))) == [1, 2]
+    assert resident() < before + 100_000_000

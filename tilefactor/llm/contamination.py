@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tilefactor.config import scratch_path
 from tilefactor.llm.groups import free_names
 from tilefactor.llm.words import BY_PUNCTUATION, slices, word_hashes
+from tilefactor.llm.workers import tidy
 from tilefactor.sources.tables import read_table
 
 WINDOW = 13
@@ -232,9 +233,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     for block in range(blocks):
         row = index.where(F.col("block") == block).drop("block").first()
         passages = tuple(row or NOTHING)  # plain values: workers may lack this module
-        found = found.mapInArrow(_search(spark.sparkContext.broadcast(passages), docs.columns.index("text")), schema)
+        found = found.mapInArrow(tidy(_search(spark.sparkContext.broadcast(passages), docs.columns.index("text"))), schema)
     kinds = [T.LongType(), T.LongType(), T.LongType(), T.ArrayType(T.StringType()), T.BooleanType(), MATCHES]
-    return found.mapInArrow(_judge, T.StructType(
+    return found.mapInArrow(tidy(_judge), T.StructType(
         [*docs.schema.fields, *(T.StructField(n, k) for n, k in zip(ADDED, kinds, strict=True))]))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tilefactor.llm.words import BY_PUNCTUATION, buffers, slices
+from tilefactor.llm.workers import tidy
 from tilefactor.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -123,7 +124,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     """
     rows = (labelled.where("lang is not null and text is not null")
             .select(F.col("lang").cast("string"), F.col("text").cast("string"))
-            .mapInArrow(_language_sums, "lang string, bucket int, share double")
+            .mapInArrow(tidy(_language_sums), "lang string, bucket int, share double")
             .groupBy("lang", "bucket").agg(F.sum("share").alias("share")).toArrow())
     names = np.array(rows.column("lang").to_pylist(), dtype=object)
     languages = sorted(set(names))
@@ -165,7 +166,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, margin: float = MA
                            T.StructField("score", T.DoubleType()), T.StructField("ambiguous", T.BooleanType())])
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return (docs.withColumn("_letters", letters)
-            .mapInArrow(_identify(model, docs.columns.index("text"), margin), schema))
+            .mapInArrow(tidy(_identify(model, docs.columns.index("text"), margin)), schema))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

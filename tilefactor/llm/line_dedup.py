@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tilefactor.config import shuffle_partitions
 from tilefactor.llm.groups import free_names
+from tilefactor.llm.workers import tidy
 from tilefactor.sources.tables import read_table
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
@@ -133,13 +134,13 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS,
     order = ["high", "low", F.desc_nulls_last("doc_id")]
     lines = (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"),
                          F.col("text").cast("binary").alias("text"))
-             .mapInArrow(_long_lines(min_chars), LINE)
+             .mapInArrow(tidy(_long_lines(min_chars)), LINE)
              .repartitionByRange(shuffle_partitions(spark), *order)
              .sortWithinPartitions(*order, "position")
              .checkpoint())
     split: dict[tuple[int, int], tuple[int, int | None]] = {}
     shared = set()
-    for high, low, documents, largest in lines.mapInArrow(_partition_edges, EDGE).collect():
+    for high, low, documents, largest in lines.mapInArrow(tidy(_partition_edges), EDGE).collect():
         key = (high, low)
         if key in split:
             shared.add(key)
@@ -147,9 +148,9 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS,
             documents, largest = before + documents, max((top, largest), key=lambda d: (d is not None, d or 0))
         split[key] = (documents, largest)
     split = {key: split[key] for key in shared}
-    return (lines.mapInArrow(_dropped_lines(split, min_documents), "doc_id long, text_key long, position int")
+    return (lines.mapInArrow(tidy(_dropped_lines(split, min_documents)), "doc_id long, text_key long, position int")
             .groupBy("doc_id", "text_key").agg(F.collect_set("position").alias("positions"))
-            .mapInArrow(_bitmaps, "doc_id long, text_key long, keep binary"))
+            .mapInArrow(tidy(_bitmaps), "doc_id long, text_key long, keep binary"))
 
 
 def _apply(text_at: int, keep_at: int):
@@ -190,7 +191,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS,
                         & (F.xxhash64("text") == F.col(key)), "left").drop(doc, key))
     schema = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()),
                            T.StructField("n_dropped", T.LongType())])
-    return joined.mapInArrow(_apply(docs.columns.index("text"), len(docs.columns)), schema)
+    return joined.mapInArrow(tidy(_apply(docs.columns.index("text"), len(docs.columns))), schema)
 
 
 def shared_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:

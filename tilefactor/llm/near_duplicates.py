@@ -16,6 +16,7 @@ from tilefactor.config import scratch_path, shuffle_partitions
 from tilefactor.llm.graph import connected_components
 from tilefactor.llm.groups import free_names
 from tilefactor.llm.words import BY_PUNCTUATION, PRIME, U64, mix, shingle_hashes, slices, word_hashes
+from tilefactor.llm.workers import tidy
 from tilefactor.sources.tables import read_table
 
 SHINGLE = 5
@@ -297,7 +298,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row"), "text")
     path = scratch_path(spark, "text-signatures")
     schema = "doc_id long, row long, node long, signature binary, bands array<long>"
-    texts.mapInArrow(_sketch, schema).write.parquet(path)
+    texts.mapInArrow(tidy(_sketch), schema).write.parquet(path)
     sketches = spark.read.schema(schema).parquet(path)
     nodes = sketches.where("bands is not null").groupBy("node").agg(
         F.min("row").alias("row"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
@@ -311,7 +312,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     partitions = shuffle_partitions(spark)
     likely = (placed.where(F.col("texts") <= CROWD).join(nodes.select("node", "signature"), "node")
               .select("band", "node", "signature").repartition(partitions, "band").sortWithinPartitions("band")
-              .mapInArrow(_families(similarity - SLACK), "a long, b long"))
+              .mapInArrow(tidy(_families(similarity - SLACK)), "a long, b long"))
     crowded = placed.where(F.col("texts") > CROWD).select(F.col("least").alias("a"), F.col("node").alias("b"))
     families = connected_components(likely.union(crowded)).withColumnRenamed("label", "family")
 
@@ -324,7 +325,7 @@ def group_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     def joined(cells: DataFrame) -> DataFrame:
         return (cells.select("cell", "side", "label", "node", "signature", "text")
                 .repartition(partitions, "cell").sortWithinPartitions("cell")
-                .mapInArrow(_join(similarity), "a long, b long").checkpoint())
+                .mapInArrow(tidy(_join(similarity)), "a long, b long").checkpoint())
 
     large = (stored.groupBy("family").agg(F.count(F.lit(1)).alias("texts"), F.sum("size").alias("bytes"))
              .select("family", _blocks("texts", "bytes").alias("blocks")).where("blocks > 1").checkpoint())

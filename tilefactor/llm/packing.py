@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilefactor.llm.words import slices
+from tilefactor.llm.workers import tidy
 from tilefactor.sources.tables import read_table
 
 WINDOW = 2048
@@ -86,12 +88,13 @@ def _pieces(vocabulary, window: int, end: int):
         encode = WordTokenizer(*vocabulary.value)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = encode(text or "") + np.array([end], "<u4").tobytes()
-                total = len(ids) // 4
-                for start in range(0, total, window):
-                    piece = ids[4 * start:4 * (start + window)]
-                    rows.append((doc, start, len(piece) // 4, zlib.crc32(piece), total))
+            for some in slices(batch, "text", 1 << 22):
+                for doc, text in zip(some.column("doc_id").to_pylist(), some.column("text").to_pylist(), strict=True):
+                    ids = encode(text or "") + np.array([end], "<u4").tobytes()
+                    total = len(ids) // 4
+                    for start in range(0, total, window):
+                        piece = ids[4 * start:4 * (start + window)]
+                        rows.append((doc, start, len(piece) // 4, zlib.crc32(piece), total))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] if rows
                 else [pa.array([], pa.int64())] * 5,
@@ -169,8 +172,8 @@ def pack_documents(docs: DataFrame, ranks_path: str, window: int = WINDOW, end:
         vocabulary = spark.sparkContext.broadcast((file.read(), added_tokens(ranks_path)))
     rows, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
     groups = 1 + (rows + (size or 0) // (2 * window)) // GROUP
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(_pieces(vocabulary, window, end), PIECE)
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+            .mapInArrow(tidy(_pieces(vocabulary, window, end)), PIECE)
             .withColumn("group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
             .groupBy("group").applyInArrow(_pack(window), f"{PIECE}, sequence_id long, offset long"))
 

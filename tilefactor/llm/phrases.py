@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tilefactor.config import shuffle_partitions
 from tilefactor.llm.groups import BUCKET, SLOTS, mark_slots, slot_of
 from tilefactor.llm.words import PRIME, PRIME_INVERSE, U64, buffers, folding, mix, powers, slices, span_hashes, word_spans
+from tilefactor.llm.workers import tidy
 from tilefactor.sources.tables import read_table
 
 #: end a piece; phrases never reach from one piece into the next
@@ -180,13 +181,13 @@ def count_phrases(docs: DataFrame, longest: int = LONGEST, least: int = MIN_COUN
     texts = docs.select(F.col("text").cast("string").alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("lang_key"))
     marks = np.zeros(SLOTS // 8, np.uint8)
     for size in range(1, longest):
-        frequent = (texts.select("text", "lang_key").mapInArrow(_count_runs(size, spark.sparkContext.broadcast(marks)), "run long, times long")
+        frequent = (texts.select("text", "lang_key").mapInArrow(tidy(_count_runs(size, spark.sparkContext.broadcast(marks))), "run long, times long")
                     .groupBy("run").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
         marks = marks.copy()
         for bucket, some in mark_slots(frequent.select(slot_of(F.col("run")))).collect():  # at most 16 MB
             at = bucket * BUCKET // 8
             marks[at:at + BUCKET // 8] |= np.frombuffer(some, np.uint8)
-    return (texts.mapInArrow(_write_out(longest, spark.sparkContext.broadcast(marks)), "lang string, phrase string, times long")
+    return (texts.mapInArrow(tidy(_write_out(longest, spark.sparkContext.broadcast(marks))), "lang string, phrase string, times long")
             .groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
             .where((F.col("times") >= least) | (F.col("phrase") == "")))
 
