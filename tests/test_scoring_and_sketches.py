@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tilefactor.functions.vectors import dot
 from tilefactor.operators.indexing import lookup_join, table_bytes
 from tilefactor.operators.sketches import approx_neighbours, heavy_hitters
-from tilefactor.operators.topk import top_n
+from tilefactor.operators.topk import in_groups, top_n
 from tilefactor.plans import sketch_queries
 
 
@@ -49,6 +49,20 @@ def test_top_n_matches_brute_force(spark, block_rows):
     assert [r["rank"] for r in rows if r["left_id"] == rows[0]["left_id"]] == list(range(1, 11))
 
 
+def test_each_group_of_users_is_a_task_of_its_own(spark):
+    placed = in_groups(spark.range(2000), "id", 40).withColumn("task", F.spark_partition_id())
+    groups = placed.groupBy("task").agg(F.count_distinct("g").alias("groups"), F.count("id").alias("users")).collect()
+    assert len(groups) == 40 and {r.groups for r in groups} == {1}
+    assert sum(r.users for r in groups) == 2000
+
+
+def test_exclusions_may_repeat(spark):
+    vectors = {t: np.array([float(t)]) for t in range(1, 5)}
+    excluded = spark.createDataFrame([(2, 4), (2, 4), (2, 1)], "left_id long, right_id long")
+    got = top_n(as_df(spark, {2: np.array([1.0])}), as_df(spark, vectors), 10, excluded=excluded)
+    assert [r.right_id for r in got.orderBy("rank").collect()] == [3, 2]
+
+
 def test_similar_excludes_self_and_uses_cosine(spark):
     rng = np.random.default_rng(9)
     titles = {int(t): rng.normal(size=4) for t in range(25)}

@@ -5,9 +5,10 @@ Every left vector (a user, or a title) must be compared with every right vector
 bounded, counted size; each block is shipped once to every executor as a
 broadcast matrix, and each task multiplies its left vectors against it with
 NumPy, keeping only the n best per left id. Exclusions (titles a user already
-rated) travel with their left id through a cogroup keyed by a hash of that id,
-so a user's exclusions are never more than the catalog. Candidates from several
-right blocks are merged by a window over at most n rows per block and left id.
+rated) travel with their left id through a cogroup keyed by a hash of that id.
+Each group of some thousand left ids is a task of its own, so more users give more
+tasks, not larger ones. Candidates from several right blocks are merged by a window
+over at most n rows per block and left id.
 
 Ties go to the smaller right id; a left id never gets a right id it excludes.
 """
@@ -30,6 +31,8 @@ ship_by_value(sys.modules[__name__])
 
 RESULT_SCHEMA = "left_id bigint, right_id bigint, score double"
 CHUNK_CELLS = 4_000_000
+# Left ids that one task scores, with their exclusions.
+GROUP_ROWS = 10_000
 
 
 def matrix_of(table: pa.Table, column: str = "vec") -> np.ndarray:
@@ -115,13 +118,19 @@ def make_scorer(block, n: int, cosine: bool, exclude_self: bool):
     return score
 
 
+def in_groups(rows: DataFrame, id_col: str, groups: int) -> DataFrame:
+    """Add ``g``, the group of each row's id, and put every group in a partition of its own."""
+    group = F.pmod(F.xxhash64(id_col), F.lit(groups)).cast("int")
+    return rows.withColumn("g", group).repartitionById(groups, "g")
+
+
 def top_n(left: DataFrame, right: DataFrame, n: int, excluded: DataFrame | None = None,
           cosine: bool = False, exclude_self: bool = False,
           block_rows: int | None = None) -> DataFrame:
     """For each left ``(id, vec)``, the n right ``(id, vec)`` with the highest score.
 
     Returns ``(left_id, rank, right_id, score)`` with ranks 1..n. ``excluded``
-    holds ``(left_id, right_id)`` pairs that must not be returned.
+    holds ``(left_id, right_id)`` pairs that must not be returned; they may repeat.
     """
     spark = left.sparkSession
     limit = block_rows or int(spark.conf.get("tilefactor.topk.blockRows", "200000"))
@@ -129,13 +138,9 @@ def top_n(left: DataFrame, right: DataFrame, n: int, excluded: DataFrame | None
     if right_rows == 0:
         return spark.createDataFrame([], "left_id bigint, rank int, right_id bigint, score double")
     blocks = max(1, math.ceil(right_rows / limit))
-    left_rows = left.count()
-    groups = max(shuffle_partitions(spark), math.ceil(left_rows / 50_000))
-    keyed_left = left.select("id", "vec", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("g"))
-    keyed_ex = None
-    if excluded is not None:
-        keyed_ex = excluded.select("left_id", "right_id",
-                                   F.pmod(F.xxhash64("left_id"), F.lit(groups)).alias("g"))
+    groups = max(shuffle_partitions(spark), math.ceil(left.count() / GROUP_ROWS))
+    keyed_left = in_groups(left.select("id", "vec"), "id", groups)
+    keyed_ex = None if excluded is None else in_groups(excluded.select("left_id", "right_id"), "left_id", groups)
     if blocks > 1:
         right = sequence_numbers(right.select("id", "vec"), ["id"], name="_pos")
     partials = None

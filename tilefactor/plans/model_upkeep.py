@@ -106,8 +106,7 @@ def recommendation_quality(spark: SparkSession, base_dir: str, k: int = 4, d: in
              .join(model.users, "user_id", "left_semi").join(model.titles, "title_id", "left_semi")
              .select("user_id", "title_id").checkpoint())
     readers = liked.select("user_id").distinct()
-    seen = (train.join(readers, "user_id", "left_semi").distinct()
-            .select(F.col("user_id").alias("left_id"), F.col("title_id").alias("right_id")).distinct())
+    seen = train.select(F.col("user_id").alias("left_id"), F.col("title_id").alias("right_id"))
     scorers = {
         "factors": (model.user_vectors().join(readers, "user_id", "left_semi").select(F.col("user_id").alias("id"), "vec"),
                     model.title_vectors().select(F.col("title_id").alias("id"), "vec")),

@@ -164,7 +164,7 @@ def top_n_recommendations(spark: SparkSession, base_dir: str, n: int = 10) -> Da
     """For every user with a usable vector, the n unrated titles it predicts highest."""
     users, titles = _model(spark, base_dir)
     rated = read_table(spark, base_dir, "rating_events").select(
-        F.col("user_id").alias("left_id"), F.col("title_id").alias("right_id")).distinct()
+        F.col("user_id").alias("left_id"), F.col("title_id").alias("right_id"))
     best = top_n(users.select(F.col("user_id").alias("id"), "vec"),
                  titles.select(F.col("title_id").alias("id"), "vec"), n, excluded=rated)
     return best.select(F.col("left_id").alias("user_id"), "rank",
