@@ -402,3 +402,41 @@ def test_no_task_sorts_or_holds_single_ratings_of_a_block(spark, monkeypatch):
     model = fit(None, k=2, d=2, epochs=2, beta=0.6, lam=0.1, schedule="update", prepared=prepared)
     assert_vectors_close(vectors(model), serial_sgd(rows, k=2, d=2, epochs=2, beta=0.6, lam=0.1, schedule="update"))
     prepared.release()
+
+
+def test_a_tile_needs_little_memory_beside_its_ratings_and_vectors():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from tilefactor.operators.sgd import make_kernel
+    rng = np.random.default_rng(4)
+    n, users, titles = 200_000, 20_000, 5000
+    i, j = np.sort(rng.integers(0, users, n)), rng.integers(0, titles, n)
+    cuts = np.arange(0, n, 10_000)
+    ratings = pa.table({"piece": np.arange(len(cuts)), **{name: [side[at:at + 10_000] for at in cuts] for name, side in
+                                                          (("i", i), ("j", j), ("rating", np.full(n, 3.0)))}})
+    factors = pa.table({"t": np.repeat(np.array([0, 1], np.int8), [users, titles]), "cnt": np.full(users + titles, 50),
+                        "idx": np.append(np.arange(users), np.arange(titles)), "vec": [[0.5, 0.25]] * (users + titles)})
+    tracemalloc.start()
+    try:
+        make_kernel(2, 0.1, 0.001, 0, n, 0.6)(ratings, factors)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 24 << 20
+
+
+def test_the_working_memory_of_a_tile_is_returned():
+    from tilefactor.operators.sgd import _tidy
+    size = lambda: int(open("/proc/self/statm").read().split()[1]) * 4096
+    last = []
+
+    def work(ratings, factors):
+        small = [np.ones(8000) for _ in range(2000)]  # 128 MB in blocks that malloc keeps when they are freed
+        last.append(np.ones(8000))  # lies above them
+        del small
+
+    before = size()
+    _tidy(work)(None, None)
+    assert size() - before < 32 << 20

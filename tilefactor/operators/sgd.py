@@ -21,6 +21,7 @@ order feeds the per-update learning rate.
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -204,6 +205,27 @@ def _list_column(values: np.ndarray, k: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(values.reshape(-1), type=pa.float64()))
 
 
+def _return_memory() -> None:
+    """Give the system back what this Python worker no longer uses.
+
+    Spark keeps its workers for later tasks, often more than one per core, and each would
+    hold on to the most memory that any of its tasks took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.pythonapi, "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
+def _tidy(kernel):
+    """The cogroup function, which returns its working memory at the end."""
+    def run(ratings: pa.Table, factors: pa.Table) -> pa.Table:
+        result = kernel(ratings, factors)
+        _return_memory()
+        return result
+    return run
+
+
 # Ratings that a task packs at a time.
 PACKED_ROWS = 1 << 18
 
@@ -232,6 +254,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             waiting, held = [], 0
     if held:
         yield _packed(waiting)
+    waiting.clear()
+    _return_memory()
 
 
 def pack_tiles(tiled: DataFrame, m: int, parts: int, index_type: str = "bigint") -> DataFrame:
@@ -247,8 +271,9 @@ def pack_tiles(tiled: DataFrame, m: int, parts: int, index_type: str = "bigint")
             .withColumn("piece", F.monotonically_increasing_id()))
 
 
-# Ratings of a tile that are trained or scored at a time.
-PART_ROWS = 1 << 19
+# Ratings of a tile that are trained or scored at a time. Working on them takes about 400
+# bytes each, and larger parts are not faster.
+PART_ROWS = 1 << 16
 
 
 def _parts(ratings: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -309,7 +334,7 @@ def make_kernel(k: int, lam: float, rate: float | None, epoch: int, nnz: int, be
         cnt = factors.column("cnt").to_numpy(zero_copy_only=False)
         vecs = _vectors(factors, k) if factors.num_rows else np.zeros((0, k))
         if ratings.num_rows:
-            vecs, find, done = vecs.copy(), _finder(factors), 0
+            vecs, find, done = np.require(vecs, requirements="W"), _finder(factors), 0
             for i, j, v in _parts(ratings):
                 (users, a), (titles, b) = find(USER, i), find(TITLE, j)
                 reg_w = 2 * (lam / cnt[users].astype(np.float64))
@@ -380,8 +405,7 @@ def sgd_stratum(cells: DataFrame, factors: DataFrame, d: int, stratum: int, kern
     partitioned with ``repartitionById(d, "block")`` and the ratings side needs no
     exchange; otherwise the stratum's ratings are placed by block here.
     """
-    return _meet(cells, factors, d, stratum, placed).applyInArrow(
-        lambda left, right: kernel(left, right), schema=FACTOR_SCHEMA)
+    return _meet(cells, factors, d, stratum, placed).applyInArrow(_tidy(kernel), schema=FACTOR_SCHEMA)
 
 
 def tile_losses(cells: DataFrame, factors: DataFrame, d: int, strata: Sequence[int], k: int,
@@ -393,5 +417,5 @@ def tile_losses(cells: DataFrame, factors: DataFrame, d: int, strata: Sequence[i
     """
     kernel = make_loss_kernel(k, duplicates)
     return reduce(DataFrame.unionByName, (
-        _meet(cells, factors, d, s, placed).applyInArrow(lambda left, right: kernel(left, right), "loss double")
+        _meet(cells, factors, d, s, placed).applyInArrow(_tidy(kernel), "loss double")
         for s in strata))
